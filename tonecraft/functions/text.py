@@ -53,14 +53,20 @@ def _cp1252_high_range() -> tuple[str, str]:
 _CP1252_FROM, _CP1252_TO = _cp1252_high_range()
 
 
-def repair_encoding(raw: Column) -> Column:
-    """Decode Windows-1252 bytes, dropping the five undefined byte values.
+def latin1_to_cp1252(text: Column) -> Column:
+    """Reinterpret text read as ISO-8859-1 as Windows-1252.
 
-    Spark has no cp1252 decoder, but ISO-8859-1 maps every byte to the code
-    point of the same number, so decoding as Latin-1 and translating the
-    0x80-0x9F range gives the same text.
+    Spark's decoders and CSV reader have no cp1252, but ISO-8859-1 maps
+    every byte to the code point of the same number, so translating the
+    0x80-0x9F range afterwards gives the cp1252 text; the five undefined
+    bytes are dropped.
     """
-    return F.translate(F.decode(raw, "ISO-8859-1"), _CP1252_FROM, _CP1252_TO)
+    return F.translate(text, _CP1252_FROM, _CP1252_TO)
+
+
+def repair_encoding(raw: Column) -> Column:
+    """Decode Windows-1252 bytes, dropping the five undefined byte values."""
+    return latin1_to_cp1252(F.decode(raw, "ISO-8859-1"))
 
 
 def keep_alphanumeric(text: Column) -> Column:

@@ -12,19 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecraft.functions.text import latin1_to_cp1252
+
 REVIEW_SCHEMA = "score int, text string"
 BINARY_SCHEMA = "y int, text string"
 DEFAULT_STEP_SIZE = 100_000
 
-# Read-side null marker that no field holds: unquoted empty fields map to
-# it (and so to null), while a quoted empty field stays an empty string.
+# Null marker that no text holds.  Writers spell a null field with it, so a
+# row whose only written field is a null text is not an empty line (which
+# readers skip); readers map it back to null, and a quoted empty field
+# stays an empty string.
 _NULL_MARK = "\u0000null\u0000"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _writer_options(escape: str) -> dict:
-    opts = {"header": "true", "quote": '"', "escape": escape, **_KEEP_SPACES}
+    opts = {"header": "true", "quote": '"', "escape": escape, "nullValue": _NULL_MARK,
+            **_KEEP_SPACES}
     if escape == "\\":
         opts["charToEscapeQuoteEscaping"] = "\\"
     return opts
@@ -70,15 +75,16 @@ def read_by_score(spark: SparkSession, path: str, score: int | None = None,
     return df
 
 
-def read_binary_reviews(spark: SparkSession, path: str,
-                        encoding: str = "windows-1252") -> DataFrame:
-    """Read a binary-label CSV, replacing its header by position with (y, text).
+def read_binary_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Read a cp1252 binary-label CSV, replacing its header by position with (y, text).
 
     Texts are quoted with inner quotes doubled and backslashes are literal.
     The file has no line breaks inside fields, so it is read line by line
-    and splits across tasks.
+    and splits across tasks.  The bytes are read as ISO-8859-1 and the
+    Windows-1252 range is translated after parsing.
     """
-    return (spark.read.schema(BINARY_SCHEMA)
-            .options(header="true", quote='"', escape='"', encoding=encoding,
-                     nullValue=_NULL_MARK, enforceSchema="true", **_KEEP_SPACES)
-            .csv(path))
+    df = (spark.read.schema(BINARY_SCHEMA)
+          .options(header="true", quote='"', escape='"', encoding="ISO-8859-1",
+                   nullValue=_NULL_MARK, enforceSchema="true", **_KEEP_SPACES)
+          .csv(path))
+    return df.select("y", latin1_to_cp1252(F.col("text")).alias("text"))
