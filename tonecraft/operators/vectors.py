@@ -62,7 +62,8 @@ def embed_reviews(docs: DataFrame, vectors: DataFrame, id_col: str = "review_id"
     means = (joined.filter(F.col("_vec").isNotNull()).groupBy(id_col)
              .agg(Summarizer.mean(F.col("_vec")).alias("_mean")))
     return (counts.join(means, id_col, "left")
-            .select(id_col, vector_to_array("_mean").alias("vector"), "n_known", "n_unknown"))
+            .select(id_col, F.when(F.col("_mean").isNotNull(), vector_to_array("_mean")).alias("vector"),
+                    "n_known", "n_unknown"))
 
 
 def fit_word_vectors(docs: DataFrame, min_count: int = DEFAULT_MIN_COUNT, seed: int = 42,
