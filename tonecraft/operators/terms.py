@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tonecraft.functions.tokens import vectorizer_runs, with_bigrams
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.operators.tagging import with_tags
+from tonecraft.session import checkpoint_root
 
 # Settings of the term analyzer, stored next to a saved model.
 ANALYZER = {
@@ -54,10 +55,17 @@ def extract_terms(docs: DataFrame, stop_words: list[str], id_col: str = "review_
 
 
 def _index_terms(model: DataFrame) -> DataFrame:
-    # The vocabulary is bounded by the word list or by the df bounds, so a
-    # single ordered window over it stays small.
+    """Number the terms in code-point order and materialize the model.
+
+    The vocabulary is bounded by the word list or by the df bounds, so a
+    single ordered window over it stays small.  Fitting is an action, as in
+    MLlib: the small model table is written to the checkpoint folder once,
+    so size checks and every later join read it instead of refitting.
+    """
+    checkpoint_root(model.sparkSession)
     return model.withColumn(
-        "term_idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
+        "term_idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int")
+    ).checkpoint(eager=True)
 
 
 def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],

@@ -26,7 +26,7 @@ from tonecraft.operators.spelling import correct_words
 from tonecraft.operators.tokenize import tokenize_reviews
 from tonecraft.plans import common
 from tonecraft.plans.text_jobs import admitted_submissions
-from tonecraft.session import new_work_path
+from tonecraft.session import checkpoint_root, new_work_path
 from tonecraft.sources.models_io import load_term_model, save_term_model
 
 ID = "submit_id"
@@ -75,9 +75,12 @@ def features(docs: DataFrame, m: Models) -> DataFrame:
 def candidates(feats: DataFrame, m: Models) -> DataFrame:
     """Substitute candidates of every distinct lower-cased feature with a vector."""
     queries = feats.select(F.lower("feature").alias("word")).distinct()
-    neighbors = V.analogy_top_k(queries, m.vectors)
+    # Neighbours and candidates are small (ten per feature word and side)
+    # and read several times, so each is materialized once.
+    checkpoint_root(feats.sparkSession)
+    neighbors = V.analogy_top_k(queries, m.vectors).checkpoint(eager=True)
     fixes = correct_words(neighbors.select(F.col("neighbor").alias("token")), m.dictionary)
-    return R.substitute_candidates(neighbors, m.word_tags, fixes)
+    return R.substitute_candidates(neighbors, m.word_tags, fixes).checkpoint(eager=True)
 
 
 def scores(docs: DataFrame, m: Models) -> DataFrame:
