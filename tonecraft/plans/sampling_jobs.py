@@ -103,3 +103,36 @@ def prepare_training_split(spark: SparkSession, folder: str, size: int = 100,
     print(f"class counts before: {dict(sorted(before.items()))}")
     print(f"class counts after: {dict(sorted(after.items()))}")
     return result
+
+
+# Reference SQL (DuckDB) for the positional jobs with their default
+# parameters; input order is chunk_file, then row_no.
+
+LIMIT_REVIEWS_SQL = """
+SELECT review_id, score, text FROM (SELECT DISTINCT * FROM review_rows)
+ORDER BY chunk_file, row_no LIMIT 100
+"""
+
+SLICE_REVIEWS_SQL = """
+SELECT row_number() OVER (ORDER BY chunk_file, row_no) - 1 AS seq, review_id, score, text
+FROM (SELECT DISTINCT * FROM review_rows)
+"""
+
+SPLIT_TRAIN_TEST_SQL = """
+WITH numbered AS (
+  SELECT review_id, row_number() OVER (ORDER BY chunk_file, row_no) - 1 AS i, count(*) OVER () AS n
+  FROM (SELECT DISTINCT * FROM review_rows)
+)
+SELECT review_id, CASE WHEN i < floor(n * 0.75) THEN 'train' ELSE 'test' END AS part
+FROM numbered
+"""
+
+HEAD_PER_POLARITY_SQL = f"""
+WITH parsed AS ({P.PARSED_POLARITY_LINES_SQL}),
+ranked AS (
+  SELECT line_id, score, text,
+         row_number() OVER (PARTITION BY score ORDER BY file_name, line_no, line_id) AS k
+  FROM parsed
+)
+SELECT line_id, score, text FROM ranked WHERE k <= 50
+"""

@@ -161,3 +161,11 @@ def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75)
     acc = out.agg(F.avg((F.signum("pred_score") == F.col("score")).cast("double"))).first()[0]
     print(f"test accuracy: {acc}")
     return out.select("line_id", "p", F.col("pred_score").alias("score"))
+
+
+# Reference SQL (DuckDB): rows and non-null texts per score of the distinct reviews.
+CLASS_COUNTS_SQL = """
+SELECT score, count(*) AS n_rows, count(text) AS n_texts
+FROM (SELECT DISTINCT * FROM review_rows)
+GROUP BY score
+"""

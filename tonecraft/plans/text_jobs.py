@@ -89,3 +89,54 @@ def correct_spelling(spark: SparkSession, folder: str) -> DataFrame:
     """(token, correction) for every distinct word token of the reviews."""
     toks = tokenize_reviews(common.reviews(spark, folder)).filter(is_word(F.col("token")))
     return correct_words(toks, tables.load(spark, folder, "spell_words"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# text-rule jobs return; tests compare each job with its statement.
+
+LOWER_ASCII_SQL = """
+SELECT DISTINCT review_id,
+       translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+FROM review_rows
+"""
+
+KEEP_ALPHANUMERIC_SQL = r"""
+SELECT DISTINCT review_id, regexp_replace(text, '[^0-9a-zA-Z \t\n\x0B\f\r]', '', 'g') AS text
+FROM review_rows
+"""
+
+STRIP_HTML_SQL = r"""
+SELECT DISTINCT review_id,
+       regexp_replace(text, '<[^\n]*?>|&(?:[a-z0-9]+|#[0-9]{1,6}|#x[0-9a-f]{1,6});', '', 'g') AS text
+FROM review_rows
+"""
+
+BLANK_PUNCTUATION_SQL = r"""
+SELECT DISTINCT review_id,
+       translate(text, '!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~', repeat(' ', 32)) AS text
+FROM review_rows
+"""
+
+STRIP_NUMBERS_SQL = r"""
+SELECT DISTINCT review_id, regexp_replace(text, '([0-9](\.[0-9]*)?)+', '', 'g') AS text
+FROM review_rows
+"""
+
+ADMIT_REVIEWS_SQL = """
+SELECT submit_id, left(kept, 400) AS text
+FROM (SELECT DISTINCT submit_id, regexp_replace(text, '[^ -~]', '', 'g') AS kept FROM submissions)
+WHERE kept <> ''
+"""
+
+ENCODE_POLARITY_SQL = r"""
+WITH lines AS (
+  SELECT line_id, regexp_replace(line, '\r$', '') AS body FROM polarity_lines
+), labelled AS (
+  SELECT line_id,
+         CASE WHEN strpos(body, ',') > 0 THEN regexp_extract(body, ',([^,]*)$', 1) END AS label
+  FROM lines
+)
+SELECT line_id, label,
+       CAST(CASE WHEN label = 'neg' THEN -1 WHEN label = 'pos' THEN 1 ELSE 0 END AS INTEGER) AS code
+FROM labelled
+"""

@@ -45,3 +45,23 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         F.count_if("_ok").alias("n_texts"),
         F.count_if("_ok").alias("n_accepted"))
         .select(F.lit("lines").alias("source"), "*"))
+
+
+# Reference SQL (DuckDB) for the accepted lines: the text runs from the first
+# quote to the last '",' of the line and the label after it must start with
+# lower-case pos or neg.
+PARSED_POLARITY_LINES_SQL = r"""
+WITH lines AS (
+  SELECT line_id, file_name, line_no, regexp_replace(line, '\r$', '') AS body FROM polarity_lines
+), split AS (
+  SELECT line_id, file_name, line_no,
+         regexp_extract(body, '(?s)^"(.*)",(.*)$', 1) AS raw_text,
+         regexp_extract(body, '(?s)^"(.*)",(.*)$', 2) AS label
+  FROM lines WHERE regexp_matches(body, '(?s)^"(.*)",(.*)$')
+)
+SELECT line_id, file_name, line_no,
+       CAST(CASE WHEN starts_with(label, 'pos') THEN 1 ELSE -1 END AS INTEGER) AS score,
+       replace(raw_text, '""', '"') AS text
+FROM split
+WHERE length(raw_text) >= 2 AND (starts_with(label, 'pos') OR starts_with(label, 'neg'))
+"""
