@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tonecraft import tables
 from tonecraft.operators import evaluation as E
 from tonecraft.operators import sampling as S
 from tonecraft.operators import sentiment as C
 from tonecraft.operators import terms
+from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.plans import common
 from tonecraft.session import new_work_path
 from tonecraft.sources import polarity as P
@@ -114,26 +117,44 @@ def evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     return E.binary_metrics(E.confusion_counts(spark.read.parquet(per_line)))
 
 
-def tfidf_features(weights: DataFrame, model: DataFrame, id_col: str) -> DataFrame:
-    """(id, features) as MLlib vectors over the term model's indices.
+def sparse_tfidf_features(weights: DataFrame, model: DataFrame, id_col: str) -> DataFrame:
+    """(id, features) with features in the stored form of an MLlib sparse vector.
 
-    The vocabulary is the lexicon, so a vector has one slot per lexicon
-    term; documents without a vocabulary term get an all-zero vector.
+    The struct (type 0, size, indices, values) is what a ``VectorUDT`` column
+    holds, so a table written from it reads back as sparse vectors (see
+    ``read_features``).  Each document carries only its non-zero terms, so
+    the features grow with the text, not with the vocabulary.
     """
     size = model.count()
-    indexed = weights.join(F.broadcast(model.select("term", "term_idx")), "term")
-    per_doc = indexed.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("term_idx", "weight"))).alias("_w"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(size - 1, 0))),
-                        lambda i: F.coalesce(F.element_at("_w", i), F.lit(0.0)))
-    return per_doc.select(id_col, array_to_vector(dense).alias("features"))
+    entries = F.array_sort(F.collect_list(F.struct("term_idx", "weight")))
+    per_doc = (weights.join(broadcast_if_small(model.select("term", "term_idx")), "term")
+               .groupBy(id_col).agg(entries.alias("_e")))
+    return per_doc.select(id_col, _sparse_struct(
+        size, F.transform("_e", lambda e: e["term_idx"]),
+        F.transform("_e", lambda e: e["weight"])).alias("features"))
+
+
+def _sparse_struct(size: int, indices: Column, values: Column) -> Column:
+    return F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+                    indices.cast("array<int>").alias("indices"),
+                    values.cast("array<double>").alias("values"))
+
+
+def read_features(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a features table back, its ``features`` struct typed as vectors."""
+    fields = [StructField(f.name, VectorUDT() if f.name == "features" else f.dataType, f.nullable)
+              for f in schema.fields]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75) -> DataFrame:
     """Train logistic regression on the first part of the polarity corpus; score the rest.
 
-    The term model is fitted on the train texts only.  Both models are saved
-    under the checkpoint folder and the test accuracy is printed.
+    The term model is fitted on the train texts only.  Features are sparse
+    TF-IDF vectors written once to the checkpoint folder, which cuts the
+    lineage: the optimizer's passes and the scoring read that table instead
+    of re-parsing and re-weighting the corpus.  Both models are saved there
+    too and the test accuracy is printed.
     """
     lines, _ = P.parse_polarity_lines(tables.load(spark, folder, "polarity_lines"))
     split = S.split_by_position(lines.select("line_id", "file_name", "line_no", "score", "text"),
@@ -145,11 +166,14 @@ def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75)
                     f"{root}/terms")
     model = load_term_model(spark, f"{root}/terms")
     weights = terms.transform_tfidf(split, model, stop, "line_id")
-    feats = tfidf_features(weights, model, "line_id")
-    zero = F.array_repeat(F.lit(0.0), max(model.count(), 1))
-    labelled = (split.join(feats, "line_id", "left")
-                .withColumn("features", F.coalesce("features", array_to_vector(zero)))
-                .withColumn("label", (F.col("score") == 1).cast("double")))
+    feats = sparse_tfidf_features(weights, model, "line_id")
+    empty = _sparse_struct(model.count(), F.array(), F.array())
+    labelled = (split.select("line_id", "part", "score").join(feats, "line_id", "left")
+                .select("line_id", "part", "score",
+                        (F.col("score") == 1).cast("double").alias("label"),
+                        F.coalesce("features", empty).alias("features")))
+    labelled.write.mode("overwrite").parquet(f"{root}/features")
+    labelled = read_features(spark, f"{root}/features", labelled.schema)
     lr = LogisticRegression(maxIter=100, regParam=0.01)
     fitted = lr.fit(labelled.filter(F.col("part") == "train"))
     fitted.write().overwrite().save(f"{root}/classifier")
