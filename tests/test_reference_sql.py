@@ -22,6 +22,7 @@ CASES = {
     "admit_reviews": (text_jobs.admit_reviews, text_jobs.ADMIT_REVIEWS_SQL),
     "encode_polarity": (text_jobs.encode_polarity, text_jobs.ENCODE_POLARITY_SQL),
     "read_polarity_lines": (ingest.read_polarity_lines, polarity.PARSED_POLARITY_LINES_SQL),
+    "project_reviews": (sampling_jobs.project_reviews, sampling_jobs.PROJECT_REVIEWS_SQL),
     "limit_reviews": (sampling_jobs.limit_reviews, sampling_jobs.LIMIT_REVIEWS_SQL),
     "slice_reviews": (sampling_jobs.slice_reviews, sampling_jobs.SLICE_REVIEWS_SQL),
     "split_train_test": (sampling_jobs.split_train_test, sampling_jobs.SPLIT_TRAIN_TEST_SQL),

@@ -22,6 +22,19 @@ def shuffle_reviews(spark: SparkSession, folder: str, seed: int = S.DEFAULT_SEED
     return S.shuffle_rows(docs, "review_id", seed).select("review_id", "seq", "score", "text")
 
 
+# Columns of each projection of the reviews: labels, texts or whole rows.
+PROJECTIONS = {
+    "scores": ("review_id", "score"),
+    "texts": ("review_id", "text"),
+    "rows": ("review_id", "score", "text"),
+}
+
+
+def project_reviews(spark: SparkSession, folder: str, what: str = "rows") -> DataFrame:
+    """Labels, texts or whole rows of the distinct reviews."""
+    return common.reviews(spark, folder).select(*PROJECTIONS[what])
+
+
 def limit_reviews(spark: SparkSession, folder: str, n: int | None = 100) -> DataFrame:
     """The first n reviews in input order, counted over the whole input."""
     docs = common.reviews(spark, folder)
@@ -108,6 +121,10 @@ def prepare_training_split(spark: SparkSession, folder: str, size: int = 100,
 # Reference SQL (DuckDB) for the positional jobs with their default
 # parameters; input order is chunk_file, then row_no.
 
+PROJECT_REVIEWS_SQL = """
+SELECT DISTINCT review_id, score, text FROM review_rows
+"""
+
 LIMIT_REVIEWS_SQL = """
 SELECT review_id, score, text FROM (SELECT DISTINCT * FROM review_rows)
 ORDER BY chunk_file, row_no LIMIT 100
