@@ -111,3 +111,25 @@ def test_build_lexicon(spark):
 def test_split_words(spark, text, expected):
     from tonecraft.functions.tokens import split_words
     assert apply(spark, split_words, [text])[0] == expected
+
+
+def test_polarity_lines_split_at_the_last_quote_comma(spark):
+    from tonecraft.sources.polarity import parse_polarity_lines
+    from tonecraft.functions.text import polarity_label
+    # Made-up lines: a later '",' with a bad label rejects the line even though
+    # an earlier '",' is followed by pos; doubled quotes collapse; CR goes once.
+    lines = [
+        (1, '"good",pos then",unsup'),
+        (2, '"ok ""fine""",negative\r'),
+        (3, '"a",pos'),
+        (4, 'text,label'),
+        (5, '"two",pos\r\r'),
+    ]
+    df = spark.createDataFrame([(i, "f.csv", i, l) for i, l in lines],
+                               "line_id long, file_name string, line_no long, line string")
+    accepted, rejected = parse_polarity_lines(df)
+    got = {r.line_id: (r.score, r.text) for r in accepted.collect()}
+    assert got == {2: (-1, 'ok "fine"'), 5: (1, "two")}
+    assert sorted(r.line_id for r in rejected.collect()) == [1, 3, 4]
+    labels = {r.line_id: r.label for r in df.select("line_id", polarity_label(df.line).alias("label")).collect()}
+    assert labels[5] == "pos\r" and labels[2] == "negative"

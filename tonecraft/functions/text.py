@@ -128,7 +128,7 @@ def polarity_label(line: Column) -> Column:
 
     Null when the line has no comma.
     """
-    body = F.regexp_replace(line, "\r$", "")
+    body = F.regexp_replace(line, "\r\\z", "")
     return F.when(F.instr(body, ",") > 0, F.regexp_extract(body, r",([^,]*)$", 1))
 
 

@@ -8,19 +8,28 @@ rejected lines go to a quarantine table instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LINE = r'^"([\s\S]{2,})",((?:pos|neg)[\s\S]*)\z'
+# Quote, text, the last '",' of the line (greedy text), then the label.
+_LINE = r'^"([\s\S]*)",([\s\S]*)\z'
 
 
 def _body(df: DataFrame) -> DataFrame:
     return df.withColumn("_body", F.regexp_replace("line", "\r\\z", ""))
 
 
+def _accepted(body: Column) -> Column:
+    """True when the text has two or more characters and the label starts with pos or neg."""
+    text = F.regexp_extract(body, _LINE, 1)
+    label = F.regexp_extract(body, _LINE, 2)
+    return (body.rlike(_LINE) & (F.char_length(text) >= 2)
+            & (label.startswith("pos") | label.startswith("neg")))
+
+
 def parse_polarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into accepted (score -1/+1, text) rows and rejected ones."""
-    body = _body(lines).withColumn("_ok", F.col("_body").rlike(_LINE))
+    body = _body(lines).withColumn("_ok", _accepted(F.col("_body")))
     label = F.regexp_extract("_body", _LINE, 2)
     accepted = (body.filter("_ok").select(
         "line_id", "file_name", "line_no",
@@ -37,7 +46,7 @@ def parse_polarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file: rows, non-blank lines and accepted lines."""
-    body = _body(lines).withColumn("_ok", F.col("_body").rlike(_LINE))
+    body = _body(lines).withColumn("_ok", _accepted(F.col("_body")))
     return (body.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("_body") != "").alias("n_declared"),
