@@ -70,19 +70,59 @@ def _index_terms(model: DataFrame) -> DataFrame:
 
 def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
               id_col: str = "review_id") -> DataFrame:
-    """Document frequency and smoothed IDF of every vocabulary term.
+    """Document frequency and smoothed IDF of every vocabulary term over ``docs``.
 
     ``docs`` holds one row per document with non-null ``text``; N counts all
-    of them, including documents without a vocabulary term.  Every vocabulary
-    term gets a row (df 0 when it never occurs):
-    ``idf = ln((1 + N) / (1 + df)) + 1``.
+    of them, including documents without a vocabulary term.
     """
     n_docs = docs.count()
     vocab = vocabulary.select("term").distinct()
+    # Each document's distinct terms, filtered to the vocabulary; the count
+    # per term is combined map-side, so only one row per term and task moves.
     seen = (_doc_terms(docs, stop_words, id_col)
             .select(F.explode(F.array_distinct("terms")).alias("term"))
             .join(broadcast_if_small(vocab), "term", "left_semi")
             .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    return _model_from_df(vocab, seen, n_docs)
+
+
+def transform_tfidf(docs: DataFrame, model: DataFrame, stop_words: list[str],
+                    id_col: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, term, weight) of ``docs`` under a fitted model; see ``transform_tfidf_from_counts``."""
+    counts = vocabulary_term_counts(docs, model, stop_words, id_col, keep)
+    return transform_tfidf_from_counts(counts, model, id_col, keep)
+
+
+def vocabulary_term_counts(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
+                           id_col: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, keep..., term, tf): counts of the vocabulary terms of each document.
+
+    Terms are filtered to the vocabulary by a size-checked broadcast semi-join
+    before they are counted, so the count aggregates only vocabulary terms,
+    and it runs on the documents' id partitioning without a new shuffle.
+    """
+    vocab = broadcast_if_small(vocabulary.select("term").distinct())
+    return (_doc_terms(docs, stop_words, id_col, keep)
+            .select(id_col, *keep, F.explode("terms").alias("term"))
+            .join(vocab, "term", "left_semi")
+            .groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def fit_tfidf_from_counts(counts: DataFrame, vocabulary: DataFrame, n_docs: int) -> DataFrame:
+    """Document frequency and smoothed IDF of every vocabulary term.
+
+    ``counts`` is a ``vocabulary_term_counts`` table and ``n_docs`` the number
+    of documents, including those without a vocabulary term.  Every
+    vocabulary term gets a row (df 0 when it never occurs):
+    ``idf = ln((1 + N) / (1 + df)) + 1``.
+    """
+    vocab = vocabulary.select("term").distinct()
+    seen = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return _model_from_df(vocab, seen, n_docs)
+
+
+def _model_from_df(vocab: DataFrame, seen: DataFrame, n_docs: int) -> DataFrame:
+    """Every vocabulary term with its df (0 when unseen), smoothed idf and index."""
     model = (vocab.join(seen, "term", "left")
              .select("term", F.coalesce("df", F.lit(0)).cast("long").alias("df")))
     model = model.withColumn(
@@ -90,17 +130,16 @@ def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
     return _index_terms(model).select("term", "term_idx", "df", "idf")
 
 
-def transform_tfidf(docs: DataFrame, model: DataFrame, stop_words: list[str],
-                    id_col: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """(id, term, weight): sublinear, L2-normalized TF-IDF weights.
+def transform_tfidf_from_counts(counts: DataFrame, model: DataFrame, id_col: str = "review_id",
+                                keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, keep..., term, weight): sublinear, L2-normalized TF-IDF weights.
 
     ``raw = (1 + ln tf) * idf`` and each document's weights are divided by
     the root of its sum of squares.  Documents without a vocabulary term give
     no rows.
     """
-    tf = extract_terms(docs, stop_words, id_col, keep)
     idf = broadcast_if_small(model.select("term", "idf"))
-    raw = (tf.join(idf, "term")
+    raw = (counts.join(idf, "term")
            .withColumn("raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
     return raw.select(id_col, *keep, "term", (F.col("raw") / norm).alias("weight"))

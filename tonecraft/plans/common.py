@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tonecraft import tables
 from tonecraft.operators import lexicon as lex
 from tonecraft.operators import terms
+from tonecraft.session import checkpoint_root
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,26 @@ def vectorizer_stop_words(spark: SparkSession, folder: str) -> list[str]:
     return stop_words(spark, folder, "vectorizer")
 
 
-def tfidf_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The TF-IDF term model fitted on the review corpus over the lexicon."""
-    return terms.fit_tfidf(review_texts(spark, folder), lexicon(spark, folder),
-                           vectorizer_stop_words(spark, folder))
+def lexicon_counts(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("score",)) -> DataFrame:
+    """(review_id, keep..., term, tf) lexicon-term counts of every review, written once.
+
+    The reviews are deduplicated and tokenized once; the compact count table
+    is checkpointed to the shared folder, so fitting the term model and
+    weighting the reviews both read it instead of tokenizing the corpus again.
+    """
+    checkpoint_root(spark)
+    counts = terms.vocabulary_term_counts(review_texts(spark, folder), lexicon(spark, folder),
+                                          vectorizer_stop_words(spark, folder), keep=keep)
+    return counts.checkpoint(eager=True)
+
+
+def tfidf_model(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
+    """The TF-IDF term model fitted on the review corpus over the lexicon.
+
+    The document count needs only review ids, so it shuffles no text.
+    """
+    if counts is None:
+        return terms.fit_tfidf(review_texts(spark, folder), lexicon(spark, folder),
+                               vectorizer_stop_words(spark, folder))
+    return terms.fit_tfidf_from_counts(counts, lexicon(spark, folder),
+                                       review_texts(spark, folder).count())

@@ -1,9 +1,10 @@
 """Which opinion adjectives characterize each star rating.
 
-The whole job: deduplicate the review chunks, build the lexicon and the
-vectorizer stop list, fit the TF-IDF model over the lexicon and persist it,
-weight every review, average the weights per star and report the top
-adjectives per star and scope.
+The whole job: deduplicate the review chunks and count each review's
+lexicon terms once (a compact table written to the shared folder), fit the
+TF-IDF model over the lexicon and persist it, weight every review from the
+same counts, average the weights per star and report the top adjectives per
+star and scope.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from tonecraft.sources.models_io import load_term_model, save_term_model
 
 def opinion_words_by_star(spark: SparkSession, folder: str, top_n: int = 5,
                           report: bool = True) -> DataFrame:
-    docs = common.review_texts(spark, folder)
-    stop = common.vectorizer_stop_words(spark, folder)
+    counts = common.lexicon_counts(spark, folder)
+    docs = common.review_texts(spark, folder).select("review_id", "score")
     vocabulary = common.lexicon(spark, folder)
     model_path = new_work_path(spark, "term-model")
-    save_term_model(terms.fit_tfidf(docs, vocabulary, stop), model_path)
+    save_term_model(common.tfidf_model(spark, folder, counts), model_path)
     model = load_term_model(spark, model_path)
     if report:
         vocab = terms.list_vocabulary(model)
@@ -32,7 +33,7 @@ def opinion_words_by_star(spark: SparkSession, folder: str, top_n: int = 5,
         bigrams = [r.term for r in vocab.filter(F.col("n_words") == 2).orderBy("term_idx").collect()]
         print(f"vocabulary size: {size[0] if size else 0}")
         print(f"bigrams: {bigrams}")
-    weights = terms.transform_tfidf(docs, model, stop, keep=("score",))
+    weights = terms.transform_tfidf_from_counts(counts, model, keep=("score",))
     means = terms.class_term_means(weights, docs)
     labels = docs.filter(F.col("score").isNotNull()).select("score")
     return terms.top_adjectives(means, vocabulary, tables.load(spark, folder, "word_tags"),

@@ -36,10 +36,8 @@ def fit_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """(review_id, term, weight) with the model fitted on the same reviews."""
-    docs = common.review_texts(spark, folder)
-    stop = common.vectorizer_stop_words(spark, folder)
-    model = terms.fit_tfidf(docs, common.lexicon(spark, folder), stop)
-    return terms.transform_tfidf(docs, model, stop)
+    counts = common.lexicon_counts(spark, folder, keep=())
+    return terms.transform_tfidf_from_counts(counts, common.tfidf_model(spark, folder, counts))
 
 
 def fit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +61,11 @@ def list_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star_means(spark: SparkSession, folder: str):
-    docs = common.review_texts(spark, folder)
-    stop = common.vectorizer_stop_words(spark, folder)
+    counts = common.lexicon_counts(spark, folder)
     vocabulary = common.lexicon(spark, folder)
-    model = terms.fit_tfidf(docs, vocabulary, stop)
-    weights = terms.transform_tfidf(docs, model, stop, keep=("score",))
+    model = common.tfidf_model(spark, folder, counts)
+    weights = terms.transform_tfidf_from_counts(counts, model, keep=("score",))
+    docs = common.review_texts(spark, folder).select("review_id", "score")
     return docs, vocabulary, model, terms.class_term_means(weights, docs)
 
 
