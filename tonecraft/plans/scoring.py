@@ -16,7 +16,7 @@ from tonecraft.operators import sentiment as C
 from tonecraft.operators import terms
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.plans import common
-from tonecraft.session import new_work_path
+from tonecraft.session import checkpoint_root, new_work_path
 from tonecraft.sources import polarity as P
 from tonecraft.sources.models_io import load_term_model, save_term_model
 
@@ -39,9 +39,15 @@ def score_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_scores(docs: DataFrame, lexicon: DataFrame, stop: list[str], term_scores: DataFrame,
                  id_col: str = "review_id") -> DataFrame:
-    """(id, p, score) of the lexicon prior model over TF-IDF weights fitted on ``docs``."""
-    model = terms.fit_tfidf(docs, lexicon, stop, id_col)
-    weights = terms.transform_tfidf(docs, model, stop, id_col)
+    """(id, p, score) of the lexicon prior model over TF-IDF weights fitted on ``docs``.
+
+    The documents are tokenized once: their lexicon-term counts are written
+    to the shared folder and both the fit and the weighting read them.
+    """
+    checkpoint_root(docs.sparkSession)
+    counts = terms.vocabulary_term_counts(docs, lexicon, stop, id_col).checkpoint(eager=True)
+    model = terms.fit_tfidf_from_counts(counts, lexicon, docs.count())
+    weights = terms.transform_tfidf_from_counts(counts, model, id_col)
     return C.apply_linear_model(weights, C.lexicon_prior_model(term_scores), docs, id_col=id_col)
 
 
