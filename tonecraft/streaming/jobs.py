@@ -10,7 +10,8 @@
   table (a stream-static join).  Bucket and text depend only on the move's
   target; the only state is the last applied bucket and the latest event
   time per submission, kept by ``applyInPandasWithState`` and expired by an
-  event-time timeout.
+  event-time timeout.  The stateful step carries ids, times and buckets
+  only; each micro-batch's texts are rewritten afterwards by a join.
 
 Both checkpoint their progress in the folder given (on shared storage), so a
 restart resumes where the last committed batch ended.
@@ -34,6 +35,7 @@ MOVE_SCHEMA = "move_id bigint, submit_id bigint, ts timestamp, target double"
 ADJUSTMENT_SCHEMA = ("move_id bigint, submit_id bigint, ts timestamp, bucket int, "
                      "moved int, text string")
 STATE_SCHEMA = "bucket int, last_ts timestamp"
+STEP_SCHEMA = "move_id bigint, submit_id bigint, ts timestamp, bucket int, moved int"
 
 
 def _table_files(folder: str, name: str) -> str:
@@ -90,9 +92,9 @@ def _apply_moves(key: tuple, batches: Iterator[pd.DataFrame],
     last_ts = latest if last_ts is None else max(pd.Timestamp(last_ts), latest)
     state.update((current, last_ts.to_pydatetime() if hasattr(last_ts, "to_pydatetime") else last_ts))
     state.setTimeoutTimestamp(int(pd.Timestamp(last_ts).timestamp() * 1000) + _STATE_TTL_MS)
-    out = pdf[["move_id", "submit_id", "ts", "bucket", "text"]].copy()
+    out = pdf[["move_id", "submit_id", "ts", "bucket"]].copy()
     out["moved"] = moved
-    yield out[["move_id", "submit_id", "ts", "bucket", "moved", "text"]]
+    yield out[["move_id", "submit_id", "ts", "bucket", "moved"]]
 
 
 # How long a submission's state outlives its latest move, in event time.
@@ -108,13 +110,18 @@ def run_stream_adjustments(spark: SparkSession, folder: str, analyses: DataFrame
              .parquet(_table_files(folder, "slider_moves"))
              .filter(F.col("target").isNotNull())
              .withWatermark("ts", watermark))
-    located = A.rewritten(A.located_moves(moves, analyses)).select(
-        "move_id", A.ID, "ts", "bucket", "home", "text")
+    # The stateful step sees only ids, times and buckets; texts are rewritten
+    # after it, per micro-batch, so a heavily edited submission's group in the
+    # Python worker stays a few numbers per move.
+    located = A.located_moves(moves, analyses).select("move_id", A.ID, "ts", "bucket", "home")
     adjusted = located.groupBy(A.ID).applyInPandasWithState(
-        _apply_moves, ADJUSTMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _apply_moves, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    texts = analyses.filter(F.col("status") == "ok").select(A.ID, "home", "triples", "text")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        out = A.rewritten(batch.join(texts, A.ID)).select(
+            "move_id", A.ID, "ts", "bucket", "moved", "text")
+        out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     query = (adjusted.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
