@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tonecraft.functions import text as T
 from tonecraft.functions.tokens import is_word, tokens
+from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.operators.spelling import correct_words
+from tonecraft.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -57,19 +59,30 @@ def correct_text(docs: DataFrame, dictionary: DataFrame, id_col: str = "review_i
     Punctuation and symbol tokens are kept as they are.
 
     Null text stays null; a text without tokens becomes empty.
+
+    The corrections (one row per distinct word) are written once to the
+    shared folder and broadcast when their size allows, so the tokens are
+    never shuffled by word (frequent words would be hot keys); they are
+    regrouped per review on the reviews' own partitioning.  A vocabulary too
+    large to broadcast falls back to a shuffle join with adaptive skew
+    splitting.
     """
-    toks = docs.select(id_col, F.posexplode(tokens(F.col("text"))).alias("pos", "token"))
-    fixes = correct_words(toks.filter(is_word(F.col("token"))), dictionary)
-    rebuilt = (toks.join(fixes, "token", "left")
-               .withColumn("correction", F.coalesce("correction", "token"))
+    others = [c for c in docs.columns if c not in (id_col, "text")]
+    toks = docs.select(id_col, *others, F.col("text").isNull().alias("_null"),
+                       F.posexplode_outer(tokens(F.col("text"))).alias("pos", "token"))
+    checkpoint_root(docs.sparkSession)
+    words = toks.filter(F.col("token").isNotNull() & is_word(F.col("token")))
+    fixes = correct_words(words, dictionary).checkpoint(eager=True)
+    fixed = F.coalesce("correction", "token")
+    piece = F.when(F.col("pos").isNotNull(), F.struct("pos", fixed.alias("w")))
+    pieces = F.array_sort(F.collect_list(piece))
+    rebuilt = (toks.join(broadcast_if_small(fixes), "token", "left")
                .groupBy(id_col)
-               .agg(F.array_join(F.transform(
-                   F.array_sort(F.collect_list(F.struct("pos", "correction"))),
-                   lambda s: s["correction"]), " ").alias("_fixed")))
-    return (docs.join(rebuilt, id_col, "left")
-            .withColumn("text", F.when(F.col("text").isNull(), F.lit(None).cast("string"))
-                        .otherwise(F.coalesce("_fixed", F.lit(""))))
-            .drop("_fixed"))
+               .agg(*[F.first(c).alias(c) for c in others], F.max("_null").alias("_null"),
+                    pieces.alias("_p")))
+    text = F.when(F.col("_null"), F.lit(None).cast("string")).otherwise(
+        F.array_join(F.transform("_p", lambda p: p["w"]), " "))
+    return rebuilt.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 
 def clean_text(docs: DataFrame, stop_terms: list[str], dictionary: DataFrame | None = None,
