@@ -38,6 +38,8 @@ CASES = {
     "list_vocabulary": (vectorizing.list_vocabulary, vectorizing.LIST_VOCABULARY_SQL),
     "transform_counts": (vectorizing.transform_counts, vectorizing.TRANSFORM_COUNTS_SQL),
     "fit_tfidf": (vectorizing.fit_tfidf, vectorizing.FIT_TFIDF_SQL),
+    "class_term_means": (vectorizing.class_term_means, vectorizing.CLASS_TERM_MEANS_SQL),
+    "top_adjectives": (vectorizing.top_adjectives, vectorizing.TOP_ADJECTIVES_SQL),
     "transform_tfidf": (vectorizing.transform_tfidf, vectorizing.TRANSFORM_TFIDF_SQL),
 }
 

@@ -231,3 +231,45 @@ SELECT review_id, term, weight FROM (
   SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM raw
 ) WHERE weight > 0
 """
+
+# Mean weight of each lexicon term per star: weights summed over the star's
+# reviews, divided by all of that star's reviews with text.
+_STAR_MEANS_CTE = _TFIDF_CTE + """, weights AS (
+  SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight
+  FROM raw
+), scored AS (
+  SELECT DISTINCT review_id, score FROM review_rows WHERE text IS NOT NULL AND score IS NOT NULL
+), sizes AS (
+  SELECT score, count(*) AS n FROM scored GROUP BY score
+), star_means AS (
+  SELECT s.score, w.term, sum(w.weight) / any_value(z.n) AS mean_weight
+  FROM weights w JOIN scored s USING (review_id) JOIN sizes z USING (score)
+  GROUP BY s.score, w.term
+)
+"""
+
+CLASS_TERM_MEANS_SQL = "WITH " + _STAR_MEANS_CTE + "SELECT score, term, mean_weight FROM star_means"
+
+# Top five adjective lexicon terms per star and scope (one-word, two-word,
+# all), absent terms weighing 0, ties to the smaller term.
+TOP_ADJECTIVES_SQL = "WITH " + _STAR_MEANS_CTE + """, adjectives AS (
+  SELECT l.term, length(l.term) - length(replace(l.term, ' ', '')) + 1 AS n_words
+  FROM lexicon l
+  LEFT JOIN word_tags exact ON exact.word = l.term
+  LEFT JOIN word_tags lowered ON lowered.word = lower(l.term)
+  WHERE coalesce(exact.tag, lowered.tag) = 'JJ'
+), scoped AS (
+  SELECT term, 'all' AS scope FROM adjectives
+  UNION ALL SELECT term, 'uni' FROM adjectives WHERE n_words = 1
+  UNION ALL SELECT term, 'bi' FROM adjectives WHERE n_words = 2
+), candidates AS (
+  SELECT s.score, c.scope, c.term, coalesce(m.mean_weight, 0.0) AS mean_weight
+  FROM sizes s CROSS JOIN scoped c
+  LEFT JOIN star_means m ON m.score = s.score AND m.term = c.term
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY score, scope
+                               ORDER BY round(mean_weight, 9) DESC, term) AS rank
+  FROM candidates
+)
+SELECT score, scope, CAST(rank AS INTEGER) AS rank, term, mean_weight FROM ranked WHERE rank <= 5
+"""
