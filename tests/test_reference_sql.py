@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from tonecraft.plans import ingest, sampling_jobs, scoring, text_jobs, vectorizing
+from tonecraft.plans import ingest, opinions, sampling_jobs, scoring, text_jobs, vectorizing
 from tonecraft.sources import polarity
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "split_train_test": (sampling_jobs.split_train_test, sampling_jobs.SPLIT_TRAIN_TEST_SQL),
     "head_per_polarity": (sampling_jobs.head_per_polarity, sampling_jobs.HEAD_PER_POLARITY_SQL),
     "class_counts": (scoring.class_counts, scoring.CLASS_COUNTS_SQL),
+    "score_polarity": (scoring.score_polarity, scoring.SCORE_POLARITY_SQL),
+    "opinion_words_by_star": (opinions.opinion_words_by_star, opinions.OPINION_WORDS_BY_STAR_SQL),
     "build_lexicon": (vectorizing.build_lexicon, vectorizing.BUILD_LEXICON_SQL),
     "build_stop_lists": (vectorizing.build_stop_lists, vectorizing.BUILD_STOP_LISTS_SQL),
     "split_words": (vectorizing.split_words, vectorizing.SPLIT_WORDS_SQL),
@@ -44,7 +46,7 @@ CASES = {
 }
 
 TABLES = ("review_rows", "polarity_lines", "submissions", "lexicon_lines", "stop_terms",
-          "word_tags")
+          "word_tags", "term_scores")
 
 
 def _norm(value):

@@ -101,7 +101,8 @@ def lexicon_scores(docs: DataFrame, term_scores: DataFrame, id_col: str = "revie
 
     # Polarity of one opinion word.
     p = F.col("polarity")
-    modified = F.coalesce(F.col("_r1").isin("booster", "dampener"), F.lit(False))
+    modified = F.coalesce(F.col("_r1").isin("booster", "dampener") & F.col("_i1").isNotNull(),
+                          F.lit(False))
     p = F.when(modified, p * F.col("_i1")).otherwise(p)
     neg_before = (F.coalesce(F.col("_r1") == "negator", F.lit(False))
                   | (modified & F.coalesce(F.col("_r2") == "negator", F.lit(False))))

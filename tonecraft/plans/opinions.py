@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tonecraft import tables
 from tonecraft.operators import terms
 from tonecraft.plans import common
+from tonecraft.plans.vectorizing import TOP_ADJECTIVES_SQL
 from tonecraft.session import new_work_path
 from tonecraft.sources.models_io import load_term_model, save_term_model
 
@@ -38,3 +39,7 @@ def opinion_words_by_star(spark: SparkSession, folder: str, top_n: int = 5,
     labels = docs.filter(F.col("score").isNotNull()).select("score")
     return terms.top_adjectives(means, vocabulary, tables.load(spark, folder, "word_tags"),
                                 labels, top_n)
+
+
+# Reference SQL (DuckDB): the job returns the top adjectives per star and scope.
+OPINION_WORDS_BY_STAR_SQL = TOP_ADJECTIVES_SQL

@@ -16,6 +16,7 @@ from tonecraft.operators import sentiment as C
 from tonecraft.operators import terms
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.plans import common
+from tonecraft.plans.vectorizing import _TOKENS_CTE
 from tonecraft.session import checkpoint_root, new_work_path
 from tonecraft.sources import polarity as P
 from tonecraft.sources.models_io import load_term_model, save_term_model
@@ -199,3 +200,35 @@ SELECT score, count(*) AS n_rows, count(text) AS n_texts
 FROM (SELECT DISTINCT * FROM review_rows)
 GROUP BY score
 """
+
+
+# Reference SQL (DuckDB): mean polarity of each review's opinion words, each
+# scaled by an intensifier just before it and flipped by half for a negator
+# before it or before that intensifier, clamped to -1..1; 0 without any.
+# Opinion words without a polarity do not count, and an intensifier without
+# an intensity is no intensifier.
+SCORE_POLARITY_SQL = "WITH " + _TOKENS_CTE + r""", words AS (
+  SELECT review_id, lower(token) AS word, row_number() OVER (PARTITION BY review_id ORDER BY pos) AS k
+  FROM tokens WHERE regexp_matches(token, '^[\pL\pN_]')
+), tagged AS (
+  SELECT w.review_id, w.k, t.role, t.polarity, t.intensity
+  FROM words w LEFT JOIN term_scores t ON t.term = w.word
+), context AS (
+  SELECT *, lag(role) OVER (PARTITION BY review_id ORDER BY k) AS role1,
+         lag(intensity) OVER (PARTITION BY review_id ORDER BY k) AS intensity1,
+         lag(role, 2) OVER (PARTITION BY review_id ORDER BY k) AS role2
+  FROM tagged
+), valued AS (
+  SELECT review_id,
+         greatest(-1.0, least(1.0, polarity
+           * CASE WHEN modified THEN intensity1 ELSE 1.0 END
+           * CASE WHEN role1 = 'negator' OR (modified AND role2 = 'negator') THEN -0.5
+                  ELSE 1.0 END)) AS v
+  FROM (SELECT *, coalesce(role1 IN ('booster', 'dampener') AND intensity1 IS NOT NULL, false)
+                  AS modified FROM context)
+  WHERE role = 'opinion' AND polarity IS NOT NULL
+)
+SELECT r.review_id, coalesce(avg(v), 0.0) AS score
+FROM (SELECT DISTINCT review_id FROM review_rows) r LEFT JOIN valued v USING (review_id)
+GROUP BY r.review_id
+"""
