@@ -29,6 +29,11 @@ CASES = {
     "head_per_polarity": (sampling_jobs.head_per_polarity, sampling_jobs.HEAD_PER_POLARITY_SQL),
     "class_counts": (scoring.class_counts, scoring.CLASS_COUNTS_SQL),
     "score_polarity": (scoring.score_polarity, scoring.SCORE_POLARITY_SQL),
+    "score_valence": (scoring.score_valence, scoring.SCORE_VALENCE_SQL),
+    "confusion_counts": (scoring.confusion_counts, scoring.CONFUSION_COUNTS_SQL),
+    "binary_metrics": (scoring.binary_metrics, scoring.BINARY_METRICS_SQL),
+    "confusion_matrix": (scoring.confusion_matrix, scoring.CONFUSION_MATRIX_SQL),
+    "accuracy_report": (scoring.accuracy_report, scoring.ACCURACY_REPORT_SQL),
     "opinion_words_by_star": (opinions.opinion_words_by_star, opinions.OPINION_WORDS_BY_STAR_SQL),
     "build_lexicon": (vectorizing.build_lexicon, vectorizing.BUILD_LEXICON_SQL),
     "build_stop_lists": (vectorizing.build_stop_lists, vectorizing.BUILD_STOP_LISTS_SQL),

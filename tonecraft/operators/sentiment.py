@@ -37,6 +37,10 @@ EXCLAMATION_INCREMENT = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALIZATION_ALPHA = 15.0
 
+# The valence sum is rounded to this many places: the same word values added
+# in another order differ in the last bits, and a sum that cancels must be
+# exactly zero, whatever the order, to count as neither positive nor negative.
+VALENCE_SUM_DIGITS = 10
 # Polarity scorer: negation flips and halves.
 POLARITY_NEGATION = -0.5
 
@@ -111,7 +115,7 @@ def lexicon_scores(docs: DataFrame, term_scores: DataFrame, id_col: str = "revie
     polarity_item = F.when(is_opinion & F.col("polarity").isNotNull(), p)
 
     summed = rows.groupBy(id_col).agg(
-        F.coalesce(F.sum(valence_item), F.lit(0.0)).alias("_x"),
+        F.round(F.coalesce(F.sum(valence_item), F.lit(0.0)), VALENCE_SUM_DIGITS).alias("_x"),
         F.max("_n_excl").alias("_n_excl"),
         F.coalesce(F.avg(polarity_item), F.lit(0.0)).alias("polarity"))
     x = F.col("_x")

@@ -232,3 +232,109 @@ SELECT r.review_id, coalesce(avg(v), 0.0) AS score
 FROM (SELECT DISTINCT review_id FROM review_rows) r LEFT JOIN valued v USING (review_id)
 GROUP BY r.review_id
 """
+
+
+def _valence_cte(docs_sql: str) -> str:
+    """CTEs ending in ``valence(id, score)`` over ``docs_sql`` giving (id, text).
+
+    Opinion-word valences: +-0.733 for an all-capitals word in a mixed-case
+    text; +-0.293 x (1, 0.95, 0.9) for a booster or dampener one to three
+    words back; x -0.74 for a negator within three words back; x 0.5 before
+    and x 1.5 after the first ``but``.  The sum gains 0.292 per ``!`` (at most
+    four) away from zero and is squashed by x / sqrt(x^2 + 15).  The sum is
+    rounded to 10 places so that a sum that cancels is exactly zero.
+    """
+    return r"""docs AS (""" + docs_sql + r"""
+), tokenized AS (
+  SELECT id, regexp_extract_all(text, '[\pL\pN_]+(?:[''\-][\pL\pN_]+)*|[^\t\n\x0B\f\r\p{Zs}]') AS toks,
+         regexp_matches(text, '\p{Lu}') AND regexp_matches(text, '\p{Ll}') AS mixed
+  FROM docs WHERE text IS NOT NULL
+), marks AS (
+  SELECT id, least(len(list_filter(toks, lambda t: t = '!')), 4) AS n_excl, mixed FROM tokenized
+), words AS (
+  SELECT id, k, token, lower(token) AS word FROM (
+    SELECT id, token, row_number() OVER (PARTITION BY id ORDER BY i) AS k FROM (
+      SELECT id, generate_subscripts(toks, 1) AS i, unnest(toks) AS token FROM tokenized)
+    WHERE regexp_matches(token, '^[\pL\pN_]'))
+), tagged AS (
+  SELECT w.*, t.role, t.valence FROM words w LEFT JOIN term_scores t ON t.term = w.word
+), context AS (
+  SELECT *, lag(role, 1) OVER w AS r1, lag(role, 2) OVER w AS r2, lag(role, 3) OVER w AS r3,
+         min(CASE WHEN word = 'but' THEN k END) OVER (PARTITION BY id) AS but_k
+  FROM tagged WINDOW w AS (PARTITION BY id ORDER BY k)
+), capped AS (
+  SELECT c.*, CASE WHEN m.mixed AND token = upper(token) AND token <> lower(token)
+                   THEN valence + CASE WHEN valence > 0 THEN 0.733 ELSE -0.733 END
+                   ELSE valence END AS v0
+  FROM context c JOIN marks m USING (id)
+  WHERE role = 'opinion' AND valence IS NOT NULL
+), boosted AS (
+  SELECT *, v0 + CASE WHEN v0 < 0 THEN -1.0 ELSE 1.0 END * (
+           CASE r1 WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0.0 END
+         + CASE r2 WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0.0 END * 0.95
+         + CASE r3 WHEN 'booster' THEN 0.293 WHEN 'dampener' THEN -0.293 ELSE 0.0 END * 0.9) AS v1
+  FROM capped
+), adjusted AS (
+  SELECT id, v1 * CASE WHEN 'negator' IN (r1, r2, r3) THEN -0.74 ELSE 1.0 END
+                * CASE WHEN but_k IS NULL OR k = but_k THEN 1.0 WHEN k < but_k THEN 0.5 ELSE 1.5 END AS v
+  FROM boosted
+), sums AS (
+  SELECT d.id, round(coalesce(sum(a.v), 0.0), 10) AS x, coalesce(any_value(m.n_excl), 0) AS n_excl
+  FROM (SELECT DISTINCT id FROM docs) d
+  LEFT JOIN adjusted a ON a.id = d.id LEFT JOIN marks m ON m.id = d.id
+  GROUP BY d.id
+), valence AS (
+  SELECT id, x2 / sqrt(x2 * x2 + 15.0) AS score FROM (
+    SELECT id, CASE WHEN x > 0 THEN x + 0.292 * n_excl WHEN x < 0 THEN x - 0.292 * n_excl
+                    ELSE x END AS x2 FROM sums)
+)
+"""
+
+
+SCORE_VALENCE_SQL = "WITH " + _valence_cte(
+    "SELECT DISTINCT review_id AS id, text FROM review_rows") + """
+SELECT id AS review_id, score FROM valence
+"""
+
+# Parsed polarity lines with their label y and valence score s.
+_SCORED_LINES_CTE = "WITH parsed AS (" + P.PARSED_POLARITY_LINES_SQL + "), " + _valence_cte(
+    "SELECT line_id AS id, text FROM parsed") + """, scored AS (
+  SELECT p.line_id, p.score AS y, v.score AS s FROM parsed p JOIN valence v ON v.id = p.line_id
+), counts AS (
+  SELECT count(*) AS num_samples,
+         count(*) FILTER (WHERE y = 1 AND s > 0) AS tp, count(*) FILTER (WHERE y = -1 AND s > 0) AS fp,
+         count(*) FILTER (WHERE y = -1 AND s < 0) AS tn, count(*) FILTER (WHERE y = 1 AND s < 0) AS fn
+  FROM scored
+)
+"""
+
+CONFUSION_COUNTS_SQL = _SCORED_LINES_CTE + "SELECT num_samples, tp, fp, tn, fn FROM counts"
+
+BINARY_METRICS_SQL = _SCORED_LINES_CTE + """
+SELECT num_samples,
+       CASE WHEN c = 0 THEN 0.0 ELSE (tp + tn) / c END AS accuracy,
+       CASE WHEN c = 0 THEN 0.0 ELSE (fp + fn) / c END AS error,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS tpr,
+       CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS tpr_legacy,
+       CASE WHEN tn + fn = 0 THEN 0.0 ELSE fp / (tn + fn) END AS fpr_legacy
+FROM (SELECT *, tp + fp + tn + fn AS c FROM counts)
+"""
+
+CONFUSION_MATRIX_SQL = _SCORED_LINES_CTE + """
+SELECT predicted, actual, n, CASE WHEN c = 0 THEN 0.0 ELSE n / c END AS share
+FROM (
+  SELECT 'pos' AS predicted, 'pos' AS actual, tp AS n, tp + fp + tn + fn AS c FROM counts
+  UNION ALL SELECT 'pos', 'neg', fp, tp + fp + tn + fn FROM counts
+  UNION ALL SELECT 'neg', 'pos', fn, tp + fp + tn + fn FROM counts
+  UNION ALL SELECT 'neg', 'neg', tn, tp + fp + tn + fn FROM counts
+)
+"""
+
+ACCURACY_REPORT_SQL = _SCORED_LINES_CTE + """
+SELECT count(*) AS n, coalesce(avg(CASE WHEN pred = y THEN 1.0 ELSE 0.0 END), 0.0) AS accuracy,
+       coalesce(list_sort(list_distinct(list(pred))), []) AS classes
+FROM (SELECT y, CAST(CASE WHEN s > 0 THEN 1 ELSE -1 END AS INTEGER) AS pred FROM scored)
+"""
