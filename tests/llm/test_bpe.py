@@ -42,7 +42,7 @@ def test_every_character_splits_as_in_the_library(tokenizer_json):
     for at in range(0, len(characters), 20_000):
         text = "".join(f"a{c}1 {c}{c}!" for c in characters[at:at + 20_000])
         want = library.encode(text, add_special_tokens=False).ids
-        assert b"".join(table.lookup([split(text)])) == b"".join(i.to_bytes(4, "little") for i in want), hex(at)
+        assert table.lookup(split(text)) == b"".join(i.to_bytes(4, "little") for i in want), hex(at)
 
 
 def test_broken_ids_decode_to_replacement_characters(spark, tokenizer_json):

@@ -8,7 +8,8 @@ position, without shuffling one row per word.  The rare rest of the words is
 encoded where it occurs, once per task.  Decoding joins each id with its piece
 and rebuilds the text from the pieces.
 
-Tokenizers are read from a ``tokenizers`` JSON file, never trained.  A null
+Tokenizers are read from a ``tokenizers`` JSON file, never trained; ids have to
+follow the order of the merges, as they do in byte-level vocabularies.  A null
 text counts as empty and has no ids.  Text that spells an added token, such as
 an end-of-text mark, becomes that token's id, as in the tokenizers library.
 """
@@ -23,30 +24,35 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from tokenizers import Tokenizer
 
 from tonecraft.llm.tables import materialize
 from tonecraft.llm.text_blocks import blocks
 from tonecraft.tables import load
 
-# The split rule of byte-level BPE: English clitics, letters, digits, other
-# symbols (each with one leading space), then white space.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words of the table that every task holds (about 50 MB in memory).
-TABLE_WORDS = 200_000
+# The split rule of byte-level BPE: letters, English clitics, digits or other
+# symbols, all but the clitics with one leading space at most, then white space.
+WORD_PATTERN = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Words of the table that every task holds (about 25 MB in memory).
+TABLE_WORDS = 100_000
 # Words that a task counts, or encodes itself, before it starts anew.
-TASK_WORDS = 400_000
+TASK_WORDS = 150_000
 
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text, which is small and travels to the tasks."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
-    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in json.loads(text)["added_tokens"]):
+    settings = json.loads(text)
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"]):
         raise ValueError("added tokens that take in neighbouring text are not supported")
+    vocabulary = settings["model"]["vocab"]
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in settings["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("ids have to follow the order of the merges")
     return text
 
 
@@ -77,24 +83,30 @@ class WordTable:
     """Encoded words of one task: the shared table and what the task adds."""
 
     def __init__(self, tokenizer_json: str, shared: dict[str, bytes]) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.shared, self.known = shared, dict(shared)
-
-    def encode(self, words: list[str]) -> dict[str, bytes]:
-        """Each word's ids as the bytes of 32-bit integers."""
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, np.int32).tobytes() for w, e in zip(words, found, strict=True)}
-
-    def lookup(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its words."""
-        known = self.known
-        if len(known) > len(self.shared) + TASK_WORDS:
-            known = self.known = dict(self.shared)
-        missing = set().union(*texts).difference(known)
-        known.update(self.encode(list(missing)))
-        return [b"".join([known[w] for w in words]) for words in texts]
+        settings, pieces = json.loads(tokenizer_json), piece_table(tokenizer_json)
+        ranks = {pieces[i]: i for i in settings["model"]["vocab"].values()}
+        self.encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.shared = shared | {t["content"]: _as_bytes([t["id"]]) for t in settings["added_tokens"]}
+        self.known = dict(self.shared)
+
+    def encode(self, word: str) -> bytes:
+        """A word's ids as the bytes of 32-bit integers."""
+        return self.shared.get(word) or _as_bytes(self.encoding.encode_ordinary(word))
+
+    def lookup(self, words: list[str]) -> bytes:
+        """The ids of a text, given as its words."""
+        if len(self.known) > len(self.shared) + TASK_WORDS:
+            self.known = dict(self.shared)
+        found = list(map(self.known.get, words))
+        if None in found:
+            for word in {w for w, ids in zip(words, found, strict=True) if ids is None}:
+                self.known[word] = self.encode(word)
+            found = map(self.known.get, words)
+        return b"".join(found)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
 
 
 def count_words(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -135,9 +147,8 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_json, {})
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            yield pa.record_batch({"word": batch.column("word"),
-                                   "ids": pa.array(table.encode(words).values(), pa.binary())})
+            ids = [table.encode(w) for w in batch.column("word").to_pylist()]
+            yield pa.record_batch({"word": batch.column("word"), "ids": pa.array(ids, pa.binary())})
 
     counts = materialize(count_words(docs, tokenizer_json), "word-counts")
     encoded = frequent_words(counts, TABLE_WORDS).mapInArrow(encode_words, "word string, ids binary")
@@ -148,7 +159,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for start, end, _, _ in blocks(batch):
                 texts = batch.column("text").slice(start, end - start).to_pylist()
-                ids = table.lookup([split(t or "") for t in texts])
+                ids = [table.lookup(split(t or "")) for t in texts]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(start, end - start),
