@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from tonecraft import tables
 from tonecraft.plans import analysis as A
 from tonecraft.streaming import jobs as S
 
@@ -35,3 +37,30 @@ def test_stream_adjustments_equal_the_replay(spark, data_dir):
     cols = ["move_id", "submit_id", "ts", "bucket", "text"]
     assert _rows(streamed, cols) == _rows(replayed, cols)
     assert streamed.groupBy("move_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_late_moves_in_later_files_are_kept(spark, data_dir):
+    """Moves months apart, some of them in a later file than newer moves, with a stop between the files."""
+    folder = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="late-moves-")
+    analyses = A.analyze_submissions(spark, folder)
+    moves = spark.read.parquet(f"{folder}/slider_moves.parquet").toPandas()
+    moves["ts"] = moves["ts"].dt.tz_localize(None) + pd.to_timedelta((moves["move_id"] % 3) * 60, "D")
+    table = spark.createDataFrame(moves, S.MOVE_SCHEMA).withColumn(
+        "target", F.when(~F.isnan("target"), F.col("target")))  # pandas turned nulls into NaN
+
+    def add_file(i):
+        part = table.filter(F.pmod("move_id", F.lit(3)) == [2, 0, 1][i]).toPandas()
+        part["ts"] = part["ts"].dt.tz_localize(None).astype("datetime64[us]")
+        part.to_parquet(f"{root}/slider_moves-{i}.parquet", index=False)
+
+    for files in ([0, 1], [2]):
+        for i in files:
+            add_file(i)
+        S.run_stream_adjustments(spark, root, analyses, f"{root}/out", f"{root}/checkpoint")
+    streamed = S.read_stream_adjustments(spark, f"{root}/out")
+    located = A.located_moves(tables.distinct_moves(table).filter(F.col("target").isNotNull()), analyses)
+    replayed = A.rewritten(A.with_previous_bucket(located), analyses)
+    cols = ["move_id", "submit_id", "ts", "bucket", "text"]
+    assert streamed.count() > 0
+    assert _rows(streamed, cols) == _rows(replayed, cols)

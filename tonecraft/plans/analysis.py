@@ -148,10 +148,10 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def located_moves(moves: DataFrame, analyses: DataFrame) -> DataFrame:
-    """Moves of analyzed submissions with their bucket."""
-    ok = analyses.filter(F.col("status") == "ok").select(ID, "edges", "home", "triples", "text")
-    return moves.join(ok, ID).withColumn(
-        "bucket", R.locate_bucket(F.col("edges"), F.col("target").cast("double")))
+    """(move_id, submit_id, ts, home, bucket) for the moves of analyzed submissions."""
+    ok = analyses.filter(F.col("status") == "ok").select(ID, "edges", "home")
+    bucket = R.locate_bucket(F.col("edges"), F.col("target").cast("double"))
+    return moves.join(ok, ID).select("move_id", ID, "ts", "home", bucket.alias("bucket"))
 
 
 def locate_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,19 +163,24 @@ def plan_swaps(spark: SparkSession, folder: str) -> DataFrame:
     return R.plan_swaps(analyze_submissions(spark, folder), ID)
 
 
-def rewritten(located: DataFrame) -> DataFrame:
+def rewritten(located: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Add each move's rewritten text; texts are joined here and not before, as they are large."""
+    texts = analyses.filter(F.col("status") == "ok").select(ID, "triples", "text")
     swaps = R.bucket_swaps(F.col("triples"), F.col("home"), F.col("bucket"))
-    return located.withColumn("text", R.rewrite_text(F.col("text"), swaps))
+    return located.join(texts, ID).withColumn("text", R.rewrite_text(F.col("text"), swaps)).drop("triples")
 
 
 def rewrite_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    located = located_moves(_moves(spark, folder), analyze_submissions(spark, folder))
-    return rewritten(located).select("move_id", ID, "bucket", "text")
+    analyses = analyze_submissions(spark, folder)
+    located = located_moves(_moves(spark, folder), analyses)
+    return rewritten(located, analyses).select("move_id", ID, "bucket", "text")
 
 
-def with_previous_bucket(located: DataFrame) -> DataFrame:
+def with_previous_bucket(located: DataFrame, start: str = "home") -> DataFrame:
     """Add ``moved``: bucket change from the previous move of the submission.
 
+    The first move of a submission counts from the bucket in column ``start``.
+
     Moves are numbered in (submit_id, ts, move_id) order with exact
     positions, which range-partition the rows, so a submission edited far
     more than others is spread over many tasks.  The previous move is then
@@ -186,14 +191,15 @@ def with_previous_bucket(located: DataFrame) -> DataFrame:
                       F.col("bucket").alias("_prev_bucket"))
     joined = pos.join(prev, "_seq", "left")
     same = F.col("_prev_id") == F.col(ID)
-    before = F.when(same, F.col("_prev_bucket")).otherwise(F.col("home"))
+    before = F.when(same, F.col("_prev_bucket")).otherwise(F.col(start))
     return joined.withColumn("moved", (F.col("bucket") - before).cast("int")).drop(
         "_seq", "_prev_id", "_prev_bucket")
 
 
 def replay_adjustments(spark: SparkSession, folder: str) -> DataFrame:
-    located = located_moves(_moves(spark, folder), analyze_submissions(spark, folder))
-    return rewritten(with_previous_bucket(located)).select(
+    analyses = analyze_submissions(spark, folder)
+    located = located_moves(_moves(spark, folder), analyses)
+    return rewritten(with_previous_bucket(located), analyses).select(
         "move_id", ID, "ts", "bucket", "moved", "text")
 
 
@@ -214,7 +220,7 @@ def interactive_session_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.col("home").alias("bucket"), F.lit(None).cast("int").alias("moved"),
         "label", "score", "text", "status")
     located = located_moves(_moves(spark, folder), analyses)
-    moves = rewritten(with_previous_bucket(located)).join(
+    moves = rewritten(with_previous_bucket(located), analyses).join(
         subs.select(ID, "session_id"), ID).join(analyses.select(ID, "label", "score", "status"), ID)
     moved = moves.select(
         "session_id", ID, "move_id", "ts", F.lit("move").alias("kind"), F.lit(1).alias("_kind"),

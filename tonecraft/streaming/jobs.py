@@ -7,11 +7,10 @@
   deterministic, so a submission delivered twice yields identical rows; the
   reader keeps one per submit_id.  Nothing is dropped for lateness.
 * ``run_stream_adjustments`` applies slider moves against the analysis
-  table (a stream-static join).  Bucket and text depend only on the move's
-  target; the only state is the last applied bucket and the latest event
-  time per submission, kept by ``applyInPandasWithState`` and expired by an
-  event-time timeout.  The stateful step carries ids, times and buckets
-  only; each micro-batch's texts are rewritten afterwards by a join.
+  table.  Bucket and text depend only on the move's target, so every move
+  gives its row however late it comes.  The only state is the last applied
+  bucket and the latest event time of each submission: a small table with one
+  version per micro-batch, from which submissions long without a move expire.
 
 Both checkpoint their progress in the folder given (on shared storage), so a
 restart resumes where the last committed batch ended.
@@ -19,23 +18,22 @@ restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tonecraft import tables
 from tonecraft.plans import analysis as A
 from tonecraft.plans.text_jobs import admitted_submissions
-from tonecraft.session import new_work_path
+from tonecraft.session import checkpoint_root, new_work_path
 
 SUBMISSION_SCHEMA = "submit_id bigint, session_id bigint, ts timestamp, text string"
 MOVE_SCHEMA = "move_id bigint, submit_id bigint, ts timestamp, target double"
 ADJUSTMENT_SCHEMA = ("move_id bigint, submit_id bigint, ts timestamp, bucket int, "
                      "moved int, text string")
-STATE_SCHEMA = "bucket int, last_ts timestamp"
-STEP_SCHEMA = "move_id bigint, submit_id bigint, ts timestamp, bucket int, moved int"
+STATE_SCHEMA = "submit_id bigint, bucket int, last_ts timestamp"
+# How long a submission's state outlives its latest move, in event time.  A move
+# that comes later still gives its row; it counts from the home bucket.
+STATE_LIFETIME = "INTERVAL 30 DAYS"
 
 
 def _table_files(folder: str, name: str) -> str:
@@ -71,59 +69,42 @@ def read_stream_analysis(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).drop("batch_id").dropDuplicates([A.ID])
 
 
-def _apply_moves(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Moves of one submission in event order; moved is relative to the last applied bucket."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    pdf = (pd.concat(frames).drop_duplicates("move_id")
-           .sort_values(["ts", "move_id"], kind="mergesort"))
-    current = int(state.get[0]) if state.exists else int(pdf["home"].iloc[0])
-    last_ts = state.get[1] if state.exists else None
-    moved = []
-    for b in pdf["bucket"]:
-        moved.append(int(b) - current)
-        current = int(b)
-    latest = pdf["ts"].max()
-    last_ts = latest if last_ts is None else max(pd.Timestamp(last_ts), latest)
-    state.update((current, last_ts.to_pydatetime() if hasattr(last_ts, "to_pydatetime") else last_ts))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last_ts).timestamp() * 1000) + _STATE_TTL_MS)
-    out = pdf[["move_id", "submit_id", "ts", "bucket"]].copy()
-    out["moved"] = moved
-    yield out[["move_id", "submit_id", "ts", "bucket", "moved"]]
-
-
-# How long a submission's state outlives its latest move, in event time.
-_STATE_TTL_MS = 6 * 3600 * 1000
+def _new_state(known: DataFrame, applied: DataFrame) -> DataFrame:
+    """The state after a batch: last bucket and latest time, without expired submissions."""
+    latest = applied.groupBy(A.ID).agg(
+        F.max_by("bucket", F.struct("ts", "move_id")).alias("bucket"), F.max("ts").alias("last_ts"))
+    merged = (known.withColumn("fresh", F.lit(0)).unionByName(latest.withColumn("fresh", F.lit(1)))
+              .groupBy(A.ID).agg(F.max_by("bucket", "fresh").alias("bucket"), F.max("last_ts").alias("last_ts")))
+    newest = F.lit(merged.agg(F.max("last_ts")).first()[0]).cast("timestamp")
+    return merged.filter(F.col("last_ts") >= newest - F.expr(STATE_LIFETIME))
 
 
 def run_stream_adjustments(spark: SparkSession, folder: str, analyses: DataFrame, output: str,
-                           checkpoint: str, watermark: str = "6 hours",
-                           max_files_per_trigger: int = 1) -> None:
-    """Apply the slider-move stream to analyzed submissions."""
+                           checkpoint: str, max_files_per_trigger: int = 1) -> None:
+    """Apply the slider-move stream to analyzed submissions.
+
+    Each micro-batch reads the state version of the batch before it and writes
+    its own, so a retried batch repeats its output and state exactly.
+    """
     moves = (spark.readStream.schema(MOVE_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(_table_files(folder, "slider_moves"))
-             .filter(F.col("target").isNotNull())
-             .withWatermark("ts", watermark))
-    # The stateful step sees only ids, times and buckets; texts are rewritten
-    # after it, per micro-batch, so a heavily edited submission's group in the
-    # Python worker stays a few numbers per move.
-    located = A.located_moves(moves, analyses).select("move_id", A.ID, "ts", "bucket", "home")
-    adjusted = located.groupBy(A.ID).applyInPandasWithState(
-        _apply_moves, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    texts = analyses.filter(F.col("status") == "ok").select(A.ID, "home", "triples", "text")
+             .filter(F.col("target").isNotNull()))
+    state = f"{output}_state"
+    checkpoint_root(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = A.rewritten(batch.join(texts, A.ID)).select(
+        known = (spark.read.schema(STATE_SCHEMA).parquet(f"{state}/batch_id={batch_id - 1}") if batch_id
+                 else spark.createDataFrame([], STATE_SCHEMA))
+        applied = A.located_moves(tables.distinct_moves(batch), analyses).checkpoint(eager=True)
+        before = known.select(A.ID, F.col("bucket").alias("last_bucket"))
+        steps = applied.join(before, A.ID, "left").withColumn("before", F.coalesce("last_bucket", "home"))
+        out = A.rewritten(A.with_previous_bucket(steps, "before"), analyses).select(
             "move_id", A.ID, "ts", "bucket", "moved", "text")
         out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        _new_state(known, applied).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    query = (adjusted.writeStream.foreachBatch(write_batch)
+    query = (moves.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
