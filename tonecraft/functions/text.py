@@ -20,8 +20,9 @@ ASCII_PUNCTUATION = string.punctuation
 # named, decimal or hexadecimal character entity.
 HTML_PATTERN = r"<[^\n]*?>|&(?:[a-z0-9]+|#[0-9]{1,6}|#x[0-9a-f]{1,6});"
 
-# A number: a digit, optionally a dot and more digits, repeated.
-NUMBER_PATTERN = r"(?:[0-9](?:\.[0-9]*)?)+"
+# A number: a digit, optionally a dot and more digits, repeated.  Possessive, so
+# that digits by the thousand do not recurse in the matcher.
+NUMBER_PATTERN = r"(?:[0-9](?:\.[0-9]*+)?+)++"
 
 # Everything but ASCII letters, digits, space, tab, LF, VT, FF and CR.
 NON_ALPHANUMERIC_PATTERN = r"[^0-9a-zA-Z \t\n\x0B\f\r]"

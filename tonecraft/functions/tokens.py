@@ -16,7 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHAR = r"[\p{L}\p{N}_]"
-WORD_PATTERN = WORD_CHAR + r"+(?:['\-]" + WORD_CHAR + r"+)*"
+# Possessive quantifiers: nothing here needs backtracking, and a repeated group
+# that could backtrack recurses once per repeat, which a long text overflows.
+WORD_PATTERN = WORD_CHAR + r"++(?:['\-]" + WORD_CHAR + r"++)*+"
 # A word, or any single code point that is not whitespace.
 TOKEN_PATTERN = WORD_PATTERN + r"|[^\t\n\x0B\f\r\p{Zs}]"
 # A word, or a run of characters that cannot start a word: together the

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # (?m): ^ and $ at line starts and ends; (?d): only LF ends a line, so the
 # decoded byte 0x85 (NEL) stays inside a line.
 _SCORE_LINE = r"(?md)^review/score: (.*)$"
-_VALID_SCORE = r"^[0-9]\.[0-9] *$"
+# \z, as $ also matches before a last CR or NEL.
+_VALID_SCORE = r"^[0-9]\.[0-9] *\z"
 _TEXT_LINE = r"(?md)^review/text: ([^\n]*)(\n?)"
 _HAS_TEXT_LINE = r"(?md)^review/text: "
 
