@@ -9,7 +9,7 @@ task; chunk files are capped in rows, so that task stays bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecraft.functions.text import latin1_to_cp1252
@@ -18,17 +18,15 @@ REVIEW_SCHEMA = "score int, text string"
 BINARY_SCHEMA = "y int, text string"
 DEFAULT_STEP_SIZE = 100_000
 
-# Null marker that no text holds.  Writers spell a null field with it, so a
-# row whose only written field is a null text is not an empty line (which
-# readers skip); readers map it back to null, and a quoted empty field
-# stays an empty string.
+# What the parser returns inside a reader for an unquoted empty field, so that
+# it differs from a quoted one.  It is never written to a file.
 _NULL_MARK = "\u0000null\u0000"
 
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _writer_options(escape: str) -> dict:
-    opts = {"header": "true", "quote": '"', "escape": escape, "nullValue": _NULL_MARK,
+    opts = {"header": "true", "quote": '"', "escape": escape, "nullValue": "", "emptyValue": '""',
             **_KEEP_SPACES}
     if escape == "\\":
         opts["charToEscapeQuoteEscaping"] = "\\"
@@ -44,10 +42,16 @@ def _reader_options(escape: str) -> dict:
 
 
 def write_review_chunks(reviews: DataFrame, path: str, step_size: int = DEFAULT_STEP_SIZE,
-                        escape: str = '"') -> None:
-    """Write (score, text) as CSV files of at most ``step_size`` rows each."""
-    (reviews.select("score", "text").write.mode("errorifexists")
-     .options(**_writer_options(escape)).option("maxRecordsPerFile", step_size).csv(path))
+                        escape: str = '"', by: Column | None = None, folder_name: str = "source") -> None:
+    """Write (score, text) as CSV files of at most ``step_size`` rows each.
+
+    With ``by``, each of its values gets a folder of its own, named
+    ``folder_name=value``; nulls do too.
+    """
+    rows = reviews.select("score", "text", *([] if by is None else [by.alias(folder_name)]))
+    writer = (rows.write.mode("errorifexists")
+              .options(**_writer_options(escape)).option("maxRecordsPerFile", step_size))
+    (writer if by is None else writer.partitionBy(folder_name)).csv(path)
 
 
 def read_reviews(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
@@ -59,20 +63,29 @@ def read_reviews(spark: SparkSession, path: str, escape: str = '"') -> DataFrame
     return spark.read.schema(REVIEW_SCHEMA).options(**_reader_options(escape)).csv(path)
 
 
-def write_by_score(reviews: DataFrame, path: str, escape: str = '"') -> None:
-    """One output folder per score value (nulls in a folder of their own)."""
-    (reviews.select("score", "text").write.mode("errorifexists")
-     .options(**_writer_options(escape)).partitionBy("score").csv(path))
+def write_by_score(reviews: DataFrame, path: str, escape: str = '"',
+                   step_size: int = DEFAULT_STEP_SIZE) -> None:
+    """One output folder per score value (nulls in a folder of their own).
+
+    The files hold ``score,text`` like all chunk files, at most ``step_size``
+    rows each; the folders are named by the column ``stars``.
+    """
+    write_review_chunks(reviews, path, step_size, escape, F.col("score"), "stars")
 
 
 def read_by_score(spark: SparkSession, path: str, score: int | None = None,
                   escape: str = '"') -> DataFrame:
     """Read the per-score folders; a given ``score`` prunes to its folder."""
-    df = (spark.read.schema("text string, score int").options(**_reader_options(escape))
-          .csv(path).select("score", "text"))
+    df = spark.read.schema(REVIEW_SCHEMA + ", stars int").options(**_reader_options(escape)).csv(path)
     if score is not None:
-        df = df.filter(F.col("score") == score)
-    return df
+        df = df.filter(F.col("stars") == score)
+    return df.select("score", "text")
+
+
+def read_by_source(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+    """Read folders written by source file: (file_name, score, text)."""
+    df = spark.read.schema(REVIEW_SCHEMA + ", source string").options(**_reader_options(escape)).csv(path)
+    return df.select(F.col("source").alias("file_name"), "score", "text")
 
 
 def read_binary_reviews(spark: SparkSession, path: str) -> DataFrame:
