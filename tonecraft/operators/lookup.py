@@ -11,20 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest table, in rows, that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Largest table, in bytes of its values, that is broadcast to every task.
+BROADCAST_BYTES = 256 << 20
 # Largest list, in entries, inlined as a literal into an expression.
 INLINE_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def _value_bytes(df: DataFrame) -> Column:
+    """The bytes that the values of one row take."""
+    total = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        column, kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        if kind in ("string", "binary"):
+            size = F.octet_length(column)
+        elif kind.startswith("array"):
+            size = F.size(column) * (4 if kind in ("array<float>", "array<int>") else 16)
+        else:
+            size = F.lit(8)
+        total = total + F.coalesce(size, F.lit(0)) + 8
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its values take at most ``max_bytes``.
 
     Larger tables are returned as they are, so the join shuffles both sides
     and adaptive execution splits skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(_value_bytes(df))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def collect_small(df: DataFrame, column: str, max_rows: int = INLINE_ROWS) -> list:

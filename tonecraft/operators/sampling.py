@@ -25,8 +25,9 @@ DEFAULT_SEED = 123
 STARS = (1, 2, 3, 4, 5)
 
 # Top-k by a window is planned with a per-task limit before the shuffle
-# (WindowGroupLimit) for small k; larger k use exact positions instead.
-SMALL_K = 10_000
+# (WindowGroupLimit) for k up to Spark's default threshold of 1,000; larger k
+# use exact positions instead.
+SMALL_K = 1_000
 
 _LOCAL_BITS = 33
 

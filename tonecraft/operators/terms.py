@@ -69,13 +69,14 @@ def _index_terms(model: DataFrame) -> DataFrame:
 
 
 def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
-              id_col: str = "review_id") -> DataFrame:
+              id_col: str = "review_id", n_docs: int | None = None) -> DataFrame:
     """Document frequency and smoothed IDF of every vocabulary term over ``docs``.
 
     ``docs`` holds one row per document with non-null ``text``; N counts all
-    of them, including documents without a vocabulary term.
+    of them, including documents without a vocabulary term.  A caller that can
+    count them without moving their texts gives ``n_docs``.
     """
-    n_docs = docs.count()
+    n_docs = docs.count() if n_docs is None else n_docs
     vocab = vocabulary.select("term").distinct()
     # Each document's distinct terms, filtered to the vocabulary; the count
     # per term is combined map-side, so only one row per term and task moves.
@@ -164,9 +165,8 @@ def fit_counts(docs: DataFrame, stop_words: list[str], min_share: float = 0.1,
 def transform_counts(docs: DataFrame, model: DataFrame, stop_words: list[str],
                      id_col: str = "review_id") -> DataFrame:
     """(id, term, count): raw counts of the fitted count-vocabulary terms."""
-    tf = extract_terms(docs, stop_words, id_col)
-    return (tf.join(broadcast_if_small(model.select("term")), "term")
-            .select(id_col, "term", F.col("tf").alias("count")))
+    tf = vocabulary_term_counts(docs, model, stop_words, id_col)
+    return tf.select(id_col, "term", F.col("tf").alias("count"))
 
 
 def list_vocabulary(model: DataFrame) -> DataFrame:

@@ -26,32 +26,25 @@ DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1 / QUANTILE_ACCURACY of a group.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9)
-# Terms below this share of a star's occurrences need not be reported.
-MIN_SHARE = 0.001
-
-
-def _star_words(spark: SparkSession, folder: str, stars_only: bool) -> DataFrame:
-    docs = common.reviews(spark, folder)
-    if stars_only:
-        docs = docs.filter(F.col("score").between(1, 5))
-    return docs.select("score", F.explode(word_tokens(tokens(F.col("text")))).alias("word"))
 
 
 def approx_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(score, term, n_est): lexicon-term occurrences per star 1..5."""
-    words = _star_words(spark, folder, True).select("score", F.lower("word").alias("term"))
+    docs = common.reviews(spark, folder).filter(F.col("score").between(1, 5))
+    words = docs.select("score", F.explode(word_tokens(tokens(F.col("text")))).alias("word")).select("score", F.lower("word").alias("term"))
     lexicon = broadcast_if_small(common.lexicon(spark, folder).select("term"))
-    counts = (words.join(lexicon, "term", "left_semi")
-              .groupBy("score", "term").agg(F.count(F.lit(1)).alias("n_est")))
-    totals = counts.groupBy("score").agg(F.sum("n_est").alias("_total"))
-    return (counts.join(totals, "score")
-            .filter(F.col("n_est") >= F.lit(MIN_SHARE) * F.col("_total"))
-            .select("score", "term", "n_est"))
+    return (words.join(lexicon, "term", "left_semi")
+            .groupBy("score", "term").agg(F.count(F.lit(1)).alias("n_est")))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """(score, n_words_est): estimated distinct lower-cased words per score."""
-    words = _star_words(spark, folder, False)
+    """(score, n_words_est): estimated distinct lower-cased words per score.
+
+    Repeated rows add no words, so they are not removed first.  A score whose
+    reviews have no words gets 0.
+    """
+    rows = tables.load(spark, folder, "review_rows")
+    words = rows.select("score", F.explode_outer(word_tokens(tokens(F.col("text")))).alias("word"))
     return words.groupBy("score").agg(
         F.approx_count_distinct(F.lower("word"), DISTINCT_RSD).alias("n_words_est"))
 

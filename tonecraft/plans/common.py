@@ -25,6 +25,12 @@ def review_texts(spark: SparkSession, folder: str) -> DataFrame:
     return reviews(spark, folder).filter(F.col("text").isNotNull())
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(review_id, score) of the distinct reviews with text; no text is shuffled."""
+    rows = tables.load(spark, folder, "review_rows").filter(F.col("text").isNotNull())
+    return tables.distinct_reviews(rows.select("review_id", "score"))
+
+
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return lex.build_lexicon(tables.load(spark, folder, "lexicon_lines"))
 
@@ -55,8 +61,8 @@ def tfidf_model(spark: SparkSession, folder: str, counts: DataFrame | None = Non
 
     The document count needs only review ids, so it shuffles no text.
     """
+    n_docs = scored_documents(spark, folder).count()
     if counts is None:
         return terms.fit_tfidf(review_texts(spark, folder), lexicon(spark, folder),
-                               vectorizer_stop_words(spark, folder))
-    return terms.fit_tfidf_from_counts(counts, lexicon(spark, folder),
-                                       review_texts(spark, folder).count())
+                               vectorizer_stop_words(spark, folder), n_docs=n_docs)
+    return terms.fit_tfidf_from_counts(counts, lexicon(spark, folder), n_docs)

@@ -87,7 +87,8 @@ def resample_classes(spark: SparkSession, folder: str, size: int = 100,
 
 def split_train_test(spark: SparkSession, folder: str, ratio: float = 0.75) -> DataFrame:
     """(review_id, part): the first floor(n * ratio) reviews train."""
-    docs = common.reviews(spark, folder)
+    rows = tables.load(spark, folder, "review_rows").select("review_id", "chunk_file", "row_no")
+    docs = tables.distinct_reviews(rows)
     return S.split_by_position(docs, INPUT_ORDER, ratio).select("review_id", "part")
 
 
