@@ -29,12 +29,15 @@ from tonecraft.operators.lookup import broadcast_if_small
 
 DIMENSIONS = 300
 DEFAULT_MIN_COUNT = 5
+DOCS_PER_PARTITION = 100_000
 NEG_ANCHOR = "terrible"
 POS_ANCHOR = "excellent"
 ANALOGY_EPSILON = 0.000001
 NEIGHBORS = 10
 # Query words sent to every task at once; larger query sets run in blocks.
 QUERY_BLOCK = 20_000
+# Query words scored at a time within a task, which bounds its score matrix.
+QUERY_TILE = 256
 SCORE_DIGITS = 9
 
 
@@ -51,8 +54,8 @@ def embed_reviews(docs: DataFrame, vectors: DataFrame, id_col: str = "review_id"
     the vector table exactly.  The mean counts every occurrence; documents
     without a known piece get a null vector.
     """
-    vecs = broadcast_if_small(vectors.select(
-        F.col("word").alias("_piece"), array_to_vector("vector").alias("_vec")))
+    vecs = broadcast_if_small(vectors.select("word", "vector")).select(
+        F.col("word").alias("_piece"), array_to_vector("vector").alias("_vec"))
     pieces = docs.filter(F.col("text").isNotNull()).select(
         id_col, F.explode(split_words(F.col("text"))).alias("_piece"))
     joined = pieces.join(vecs, "_piece", "left")
@@ -67,9 +70,15 @@ def embed_reviews(docs: DataFrame, vectors: DataFrame, id_col: str = "review_id"
 
 
 def fit_word_vectors(docs: DataFrame, min_count: int = DEFAULT_MIN_COUNT, seed: int = 42,
-                     max_iter: int = 5, partitions: int = 4, id_col: str = "review_id") -> DataFrame:
-    """(word, vector array<float>) trained with skip-gram Word2Vec."""
+                     max_iter: int = 5, partitions: int | None = None, id_col: str = "review_id") -> DataFrame:
+    """(word, vector array<float>) trained with skip-gram Word2Vec.
+
+    The corpus is trained in ``partitions`` parts at once, by default as many as
+    its size asks for, so a part stays the same size as the corpus grows.
+    """
     words = corpus_words(docs, id_col)
+    if partitions is None:
+        partitions = max(4, -(-docs.select(id_col).count() // DOCS_PER_PARTITION))
     w2v = Word2Vec(vectorSize=DIMENSIONS, minCount=min_count, inputCol="words", seed=seed,
                    maxIter=max_iter, numPartitions=partitions, windowSize=5)
     model = w2v.fit(words)
@@ -90,11 +99,24 @@ def _unit_rows(vecs: list) -> np.ndarray:
     return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
 
 
-def _local_top(words: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices and scores of the k best columns of a 1-D score row."""
+def _best_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the k best entries of each row of ``scores``, with all ties at the cut.
+
+    Only entries that can be among the best are returned, so the strings of
+    the other words are never compared.
+    """
     rounded = np.round(scores, SCORE_DIGITS)
-    order = np.lexsort((words, -rounded))[:k]
-    return order, scores[order]
+    if rounded.shape[1] > k:
+        cut = np.partition(rounded, rounded.shape[1] - k, axis=1)[:, -k][:, None]
+        return np.nonzero((rounded >= cut) & np.isfinite(rounded))
+    return np.nonzero(np.isfinite(rounded))
+
+
+def _merge_best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The k best neighbours of each word and direction; ties go to the smaller neighbour."""
+    rows = pd.concat(found, ignore_index=True)
+    order = np.lexsort((rows["neighbor"].to_numpy(dtype=object), -rows["score"].round(SCORE_DIGITS)))
+    return rows.iloc[order].groupby(["word", "direction"], sort=False).head(k)
 
 
 def analogy_top_k(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS,
@@ -130,28 +152,23 @@ def analogy_top_k(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS,
 
         def score_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             qw, qu, au = shared.value
+            best: list[pd.DataFrame] = []
             for pdf in batches:
-                if pdf.empty:
-                    continue
                 words = pdf["word"].to_numpy(dtype=object)
                 units = _unit_rows(list(pdf["vector"]))
-                h_q = (1.0 + qu @ units.T) / 2.0
                 h_neg, h_pos = (1.0 + au @ units.T) / 2.0
                 excluded = np.isin(words, [neg_anchor, pos_anchor])
-                rows = []
-                for direction, toward, away in (("pos", h_pos, h_neg), ("neg", h_neg, h_pos)):
-                    base = toward / (away + ANALOGY_EPSILON)
-                    for i, f in enumerate(qw):
-                        scores = h_q[i] * base
-                        keep = ~excluded & (words != f)
-                        idx = np.flatnonzero(keep)
-                        if idx.size == 0:
-                            continue
-                        top, top_scores = _local_top(words[idx], scores[idx], k)
-                        for j, s in zip(idx[top], top_scores):
-                            rows.append((f, direction, words[j], float(s)))
-                if rows:
-                    yield pd.DataFrame(rows, columns=["word", "direction", "neighbor", "score"])
+                for at in range(0, len(qw), QUERY_TILE):
+                    tile = qw[at:at + QUERY_TILE]
+                    h_q = (1.0 + qu[at:at + QUERY_TILE] @ units.T) / 2.0
+                    barred = excluded[None, :] | (words[None, :] == tile[:, None])
+                    for direction, toward, away in (("pos", h_pos, h_neg), ("neg", h_neg, h_pos)):
+                        scores = np.where(barred, -np.inf, h_q * (toward / (away + ANALOGY_EPSILON)))
+                        i, j = _best_rows(scores, k)
+                        best.append(pd.DataFrame({"word": tile[i], "direction": direction, "neighbor": words[j],
+                                                  "score": scores[i, j]}))
+                best = [_merge_best(best, k)] if best else []
+            yield from best
 
         part = vectors.select("word", "vector").mapInPandas(score_block, out_schema)
         results = part if results is None else results.unionByName(part)

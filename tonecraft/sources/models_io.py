@@ -57,9 +57,13 @@ def load_vectors_table(spark: SparkSession, path: str) -> DataFrame:
 def save_vectors_text(vectors: DataFrame, path: str) -> None:
     """Word vectors in the word-vector text format.
 
+    Only a line feed ends a line, so all other white space inside a word
+    stays.  A word that holds a line feed cannot be written and is left out.
+
     The header line sorts first and the body is written in word order with
     a range partitioning, so no single task has to hold every line.
     """
+    vectors = vectors.filter(~F.col("word").contains("\n"))
     stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("dim")).first()
     n, dim = int(stats.n), int(stats.dim or 0)
     body = vectors.select(
@@ -69,12 +73,12 @@ def save_vectors_text(vectors: DataFrame, path: str) -> None:
     header = vectors.sparkSession.createDataFrame(
         [(0, "", f"{n} {dim}")], "_part int, _key string, value string")
     (header.unionByName(body).orderBy("_part", "_key").select("value")
-     .write.mode("overwrite").text(path))
+     .write.mode("overwrite").text(path, lineSep="\n"))
 
 
 def load_vectors_text(spark: SparkSession, path: str) -> DataFrame:
     """Parse the word-vector text format; the header line is skipped."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     parts = F.split(F.col("value"), " ", -1)
     body = lines.select(parts.alias("p")).filter(F.size("p") > 2)
     return body.select(
