@@ -7,7 +7,9 @@ paths under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecraft import tables
@@ -17,28 +19,30 @@ from tonecraft.sources import csv_files as C
 from tonecraft.sources import models_io as M
 from tonecraft.sources import polarity as P
 from tonecraft.session import new_work_path
-from tonecraft.plans import common
-from tonecraft.operators import terms
+from tonecraft.plans import common, vector_jobs
+from tonecraft.operators.cleaning import CleanerFlags, clean_text
+
+# Cleaning of converted corpora: markup goes, all else stays.
+MARKUP_ONLY = CleanerFlags(stop=False, punct=False, num=False, html=True, spell=False, lower=False)
 
 
 def ingest_blocks(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Parse blocks, write the quarantine, print rejected counts per file."""
+    """Parse blocks, write the quarantine and its counts per file, print the total."""
     accepted, rejected = B.parse_review_blocks(raw)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     saved = raw.sparkSession.read.parquet(quarantine_path)
-    for row in B.rejected_per_file(saved).orderBy("file_name").collect():
-        print(f"rejected blocks in {row.file_name}: {row.n_rejected}")
+    B.rejected_per_file(saved).write.mode("overwrite").parquet(f"{quarantine_path}-per-file")
+    print(f"rejected blocks: {saved.count()}")
     return accepted
 
 
 def ingest_lines(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Parse polarity lines, write the quarantine, print rejected counts."""
+    """Parse polarity lines, write the quarantine and its counts per file, print the total."""
     accepted, rejected = P.parse_polarity_lines(raw)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     saved = raw.sparkSession.read.parquet(quarantine_path)
-    counts = saved.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-    for row in counts.orderBy("file_name").collect():
-        print(f"rejected lines in {row.file_name}: {row.n}")
+    B.rejected_per_file(saved).write.mode("overwrite").parquet(f"{quarantine_path}-per-file")
+    print(f"rejected lines: {saved.count()}")
     return accepted
 
 
@@ -79,24 +83,37 @@ def write_by_score(spark: SparkSession, folder: str) -> DataFrame:
     return C.read_by_score(spark, out)
 
 
-def convert_corpus(spark: SparkSession, folder: str,
-                   step_size: int = C.DEFAULT_STEP_SIZE) -> DataFrame:
-    """Raw dump -> parsed reviews with markup stripped -> CSV chunks.
+def convert_corpus(spark: SparkSession, folder: str, step_size: int = C.DEFAULT_STEP_SIZE,
+                   clean: Callable[[Column], Column] = strip_html) -> DataFrame:
+    """Raw dump -> parsed reviews, cleaned (by default of markup) -> CSV chunks.
 
-    Rejected blocks go to quarantine and per-file counts are printed as the
-    audit reports them; the chunks are read back as the result.
+    Rejected blocks go to quarantine.  The audit of every input file is written
+    as a table and its totals are printed; the chunks are read back as the result.
     """
     raw = tables.load(spark, folder, "review_blocks")
-    for row in B.audit_blocks(raw).orderBy("file_name").collect():
-        print(f"audit {row.file_name}: rows {row.n_rows}, declared {row.n_declared}, "
-              f"scores {row.n_scores}, texts {row.n_texts}, accepted {row.n_accepted}")
+    path = new_work_path(spark, "audit")
+    B.audit_blocks(raw).write.parquet(path)
+    numbers = ["n_rows", "n_declared", "n_scores", "n_texts", "n_accepted"]
+    totals = spark.read.parquet(path).agg(*[F.sum(n).alias(n) for n in numbers]).first()
+    print(f"audit of all files: {totals.asDict()}")
     accepted = ingest_blocks(raw, new_work_path(spark, "blocks-quarantine"))
-    cleaned = accepted.select("score", strip_html(F.col("text")).alias("text"))
     out = new_work_path(spark, "corpus") + "/csv"
-    C.write_review_chunks(cleaned, out, step_size)
+    C.write_review_chunks(accepted.select("score", clean(F.col("text")).alias("text")), out, step_size)
     return C.read_reviews(spark, out)
 
 
+def convert_polarity_corpus(spark: SparkSession, folder: str, flags: CleanerFlags = MARKUP_ONLY,
+                            step_size: int = C.DEFAULT_STEP_SIZE) -> DataFrame:
+    """Raw polarity files -> parsed and cleaned lines -> CSV chunks, separate for each file."""
+    lines = ingest_lines(tables.load(spark, folder, "polarity_lines"), new_work_path(spark, "lines-quarantine"))
+    stop = common.stop_words(spark, folder, "cleaner") if flags.stop else []
+    dictionary = tables.load(spark, folder, "spell_words") if flags.spell else None
+    cleaned = clean_text(lines.select("line_id", "file_name", "score", "text"), stop, dictionary, flags, "line_id")
+    out = new_work_path(spark, "polarity-corpus") + "/csv"
+    C.write_review_chunks(cleaned, out, step_size, by=F.col("file_name"))
+    return C.read_by_source(spark, out)
+
+
 def term_model_io(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the TF-IDF model, save it with its settings and load it back."""
     path = new_work_path(spark, "term-model")
@@ -115,6 +132,11 @@ def word_vectors_io(spark: SparkSession, folder: str) -> DataFrame:
                          .select(F.lit("text").alias("copy"), "*")))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "B", "C", "M", "P", "tables", "common", "terms",
-    "strip_html", "new_work_path", "annotations")]
+def word_vectors_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Train word vectors, write them in the text format, read that back and compare each value."""
+    trained = vector_jobs.fit_word_vectors(spark, folder)
+    path = new_work_path(spark, "vectors-text")
+    M.save_vectors_text(trained, path)
+    loaded = M.load_vectors_text(spark, path).withColumnRenamed("vector", "loaded")
+    return trained.withColumnRenamed("vector", "trained").join(loaded, "word", "left").select(
+        "word", "trained", "loaded", F.coalesce(F.col("trained") == F.col("loaded"), F.lit(False)).alias("same"))

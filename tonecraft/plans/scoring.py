@@ -60,9 +60,13 @@ def apply_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensemble_scores(docs: DataFrame, lexicon: DataFrame, stop: list[str], term_scores: DataFrame,
-                    id_col: str = "review_id") -> DataFrame:
-    """Model, polarity, valence and ensemble score of every document with text."""
-    models = model_scores(docs, lexicon, stop, term_scores, id_col)
+                    id_col: str = "review_id", models: DataFrame | None = None) -> DataFrame:
+    """Model, polarity, valence and ensemble score of every document with text.
+
+    ``models`` holds the documents' model scores, as from ``saved_model_scores``;
+    without it the lexicon prior model gives them.
+    """
+    models = model_scores(docs, lexicon, stop, term_scores, id_col) if models is None else models
     lex_scores = C.lexicon_scores(docs, term_scores, id_col)
     return C.score_ensemble(models, lex_scores, id_col)
 
@@ -154,46 +158,74 @@ def read_features(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75) -> DataFrame:
-    """Train logistic regression on the first part of the polarity corpus; score the rest.
+def _with_features(docs: DataFrame, model: DataFrame, stop: list[str], path: str, id_col: str) -> DataFrame:
+    """All columns of ``docs`` but the text, and its features, written to ``path`` once.
+
+    The table cuts the lineage: an optimizer's passes and the scoring read it
+    instead of weighting the texts again.
+    """
+    feats = sparse_tfidf_features(terms.transform_tfidf(docs, model, stop, id_col), model, id_col)
+    empty = _sparse_struct(model.count(), F.array(), F.array())
+    found = docs.drop("text").join(feats, id_col, "left").withColumn("features", F.coalesce("features", empty))
+    found.write.mode("overwrite").parquet(path)
+    return read_features(docs.sparkSession, path, found.schema)
 
-    The term model is fitted on the train texts only.  Features are sparse
-    TF-IDF vectors written once to the checkpoint folder, which cuts the
-    lineage: the optimizer's passes and the scoring read that table instead
-    of re-parsing and re-weighting the corpus.  Both models are saved there
-    too and the test accuracy is printed.
+
+def save_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75) -> tuple[str, DataFrame]:
+    """Train logistic regression on the first part of the polarity corpus.
+
+    The term model is fitted on the train texts only.  Returns the folder that
+    holds both saved models, and the features of all lines with their part.
     """
     lines, _ = P.parse_polarity_lines(tables.load(spark, folder, "polarity_lines"))
     split = S.split_by_position(lines.select("line_id", "file_name", "line_no", "score", "text"),
                                 ["file_name", "line_no", "line_id"], ratio)
     stop = common.vectorizer_stop_words(spark, folder)
-    train = split.filter(F.col("part") == "train")
     root = new_work_path(spark, "sentiment-model")
-    save_term_model(terms.fit_tfidf(train, common.lexicon(spark, folder), stop, "line_id"),
-                    f"{root}/terms")
-    model = load_term_model(spark, f"{root}/terms")
-    weights = terms.transform_tfidf(split, model, stop, "line_id")
-    feats = sparse_tfidf_features(weights, model, "line_id")
-    empty = _sparse_struct(model.count(), F.array(), F.array())
-    labelled = (split.select("line_id", "part", "score").join(feats, "line_id", "left")
-                .select("line_id", "part", "score",
-                        (F.col("score") == 1).cast("double").alias("label"),
-                        F.coalesce("features", empty).alias("features")))
-    labelled.write.mode("overwrite").parquet(f"{root}/features")
-    labelled = read_features(spark, f"{root}/features", labelled.schema)
-    lr = LogisticRegression(maxIter=100, regParam=0.01)
-    fitted = lr.fit(labelled.filter(F.col("part") == "train"))
+    train = split.filter(F.col("part") == "train")
+    save_term_model(terms.fit_tfidf(train, common.lexicon(spark, folder), stop, "line_id"), f"{root}/terms")
+    labelled = _with_features(
+        split.select("line_id", "part", "score", (F.col("score") == 1).cast("double").alias("label"), "text"),
+        load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "line_id")
+    fitted = LogisticRegression(maxIter=100, regParam=0.01).fit(labelled.filter(F.col("part") == "train"))
     fitted.write().overwrite().save(f"{root}/classifier")
-    fitted = LogisticRegressionModel.load(f"{root}/classifier")
-    test = fitted.transform(labelled.filter(F.col("part") == "test"))
-    p = vector_to_array("probability")[1]
-    out = test.select("line_id", p.alias("p"), "score").withColumn(
-        "pred_score", C.model_confidence(F.col("p")))
+    return root, labelled
+
+
+def _classified(features: DataFrame, root: str) -> DataFrame:
+    """Add p, the probability of a positive text, under the classifier saved in ``root``."""
+    scored = LogisticRegressionModel.load(f"{root}/classifier").transform(features)
+    return scored.withColumn("p", vector_to_array("probability")[1])
+
+
+def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75) -> DataFrame:
+    """(line_id, p, score) of the held-out polarity lines; prints their accuracy."""
+    root, labelled = save_sentiment_model(spark, folder, ratio)
+    out = _classified(labelled.filter(F.col("part") == "test"), root).select(
+        "line_id", "p", "score", C.model_confidence(F.col("p")).alias("pred_score"))
     acc = out.agg(F.avg((F.signum("pred_score") == F.col("score")).cast("double"))).first()[0]
     print(f"test accuracy: {acc}")
     return out.select("line_id", "p", F.col("pred_score").alias("score"))
 
 
+def saved_model_scores(docs: DataFrame, root: str, stop: list[str], id_col: str = "review_id") -> DataFrame:
+    """(id, p, score) of every document under the models saved in ``root``.
+
+    The result can stand in for ``model_scores`` as the ensemble's model part.
+    """
+    spark = docs.sparkSession
+    features = _with_features(docs.select(id_col, "text"), load_term_model(spark, f"{root}/terms"), stop,
+                              new_work_path(spark, "model-features"), id_col)
+    return _classified(features, root).select(id_col, "p", C.model_confidence(F.col("p")).alias("score"))
+
+
+def score_model_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Score every distinct review with text by a saved classifier, trained first if none is given."""
+    root = root or save_sentiment_model(spark, folder)[0]
+    docs = common.review_texts(spark, folder).select("review_id", "text")
+    return saved_model_scores(docs, root, common.vectorizer_stop_words(spark, folder))
+
+
 # Reference SQL (DuckDB): rows and non-null texts per score of the distinct reviews.
 CLASS_COUNTS_SQL = """
 SELECT score, count(*) AS n_rows, count(text) AS n_texts

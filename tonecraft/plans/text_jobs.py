@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tonecraft import tables
 from tonecraft.functions import text as T
-from tonecraft.operators.cleaning import CleanerFlags, clean_text as clean
+from tonecraft.operators.cleaning import CleanerFlags, clean_column, correct_text
+from tonecraft.operators.cleaning import clean_text as clean
 from tonecraft.operators.spelling import correct_words
 from tonecraft.operators.tokenize import tokenize_reviews
 from tonecraft.functions.tokens import is_word
@@ -57,6 +58,39 @@ def clean_text(spark: SparkSession, folder: str, flags: CleanerFlags = CleanerFl
         "review_id", "text")
 
 
+# The default chain, and the chain with each step switched in turn.
+FLAG_SETS = {
+    "default": CleanerFlags(),
+    "alpha_numeric": CleanerFlags(alpha_numeric=True),
+    "no_stop": CleanerFlags(stop=False),
+    "no_punct": CleanerFlags(punct=False),
+    "no_num": CleanerFlags(num=False),
+    "no_html": CleanerFlags(html=False),
+    "no_spell": CleanerFlags(spell=False),
+    "no_lower": CleanerFlags(lower=False),
+}
+
+
+def clean_text_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """(flags, review_id, text): every review cleaned under each of FLAG_SETS.
+
+    All flag sets but the one without spelling share one correction of the
+    distinct words that any of them leaves.
+    """
+    stop = common.stop_words(spark, folder, "cleaner")
+    docs = common.reviews(spark, folder).select("review_id", "text")
+
+    def cleaned(names: list[str]) -> DataFrame:
+        variants = F.array(*[F.struct(F.lit(n).alias("flags"), clean_column(F.col("text"), FLAG_SETS[n], stop).alias("text"))
+                             for n in names])
+        return docs.select("review_id", F.inline(variants))
+
+    spelled = cleaned([n for n, f in FLAG_SETS.items() if f.spell]).withColumn("key", F.struct("flags", "review_id"))
+    corrected = correct_text(spelled, tables.load(spark, folder, "spell_words"), "key")
+    columns = ["flags", "review_id", "text"]
+    return corrected.select(columns).union(cleaned([n for n, f in FLAG_SETS.items() if not f.spell]).select(columns))
+
+
 def admitted_submissions(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the interactive input rules; return (admitted, dropped).
 
