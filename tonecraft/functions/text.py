@@ -30,6 +30,10 @@ NON_ALPHANUMERIC_PATTERN = r"[^0-9a-zA-Z \t\n\x0B\f\r]"
 # Anything outside printable ASCII (space through tilde).
 NON_PRINTABLE_ASCII_PATTERN = r"[^ -~]"
 
+# Stop lists longer than this are looked up word by word, not tried one by one
+# in a pattern.  Both ways give the same text.
+LONG_LIST = 2_000
+
 # Longest text the interactive tool accepts.
 MAX_SUBMISSION_CHARS = 400
 
@@ -114,7 +118,13 @@ def remove_stop_phrases(text: Column, terms: list[str]) -> Column:
     at both ends are trimmed; other whitespace is left alone.
     """
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    removed = F.regexp_replace(padded, stop_phrase_pattern(terms), "")
+    if len(terms) > LONG_LIST:
+        # Phrases first, as they may hold stop words; then the words by hash lookup.
+        words = [t for t in terms if " " not in t]
+        phrases = F.regexp_replace(padded, stop_phrase_pattern([t for t in terms if " " in t]), "")
+        removed = F.array_join(F.filter(F.split(phrases, " "), lambda w: ~w.isin(words)), " ")
+    else:
+        removed = F.regexp_replace(padded, stop_phrase_pattern(terms), "")
     collapsed = F.regexp_replace(removed, " +", " ")
     return F.btrim(collapsed, F.lit(" "))
 

@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonecraft.functions.text import LONG_LIST
+
 WORD_CHAR = r"[\p{L}\p{N}_]"
 # Possessive quantifiers: nothing here needs backtracking, and a repeated group
 # that could backtrack recurses once per repeat, which a long text overflows.
@@ -77,8 +79,12 @@ def vectorizer_runs(text: Column, stop_words: list[str]) -> Column:
     """Lower-cased runs of two or more word characters, stop words dropped.
 
     The text is lower-cased with full Unicode rules.  Stop words are skipped
-    inside the one compiled regex, so no per-token lookup runs.
+    inside the one compiled regex, so no per-token lookup runs; only long
+    lists are looked up by hash.
     """
+    if len(stop_words) > LONG_LIST:
+        runs = F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+        return F.filter(runs, lambda r: ~r.isin(stop_words))
     return F.regexp_extract_all(F.lower(text), F.lit(term_run_pattern(stop_words)), 0)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Largest table, in bytes of its values, that is broadcast to every task.
 BROADCAST_BYTES = 256 << 20
 # Largest list, in entries, inlined as a literal into an expression.
-INLINE_ROWS = 100_000
+INLINE_ROWS = 1_000_000
 
 
 def _value_bytes(df: DataFrame) -> Column:
