@@ -75,7 +75,10 @@ def correct_words(words: DataFrame, dictionary: DataFrame, word_col: str = "toke
     pairs = (with_deletion_variants(lowers, "_l")
              .join(dict_variants, "variant")
              .select("_l", "cand", "freq").distinct())
-    scored = (pairs.withColumn("dist", osa_distance("_l", "cand"))
+    # A swap of neighbours counts 1 here and 2 in the built-in distance, which
+    # drops most pairs before the exact one runs in Python.
+    near = pairs.filter(F.levenshtein("_l", "cand", 2 * MAX_DISTANCE) >= 0)
+    scored = (near.withColumn("dist", osa_distance("_l", "cand"))
               .filter(F.col("dist") <= MAX_DISTANCE))
     best = scored.groupBy("_l").agg(
         F.min_by("cand", F.struct("dist", (-F.col("freq")).alias("nf"), "cand")).alias("_best"))

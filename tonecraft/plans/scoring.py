@@ -116,8 +116,9 @@ def evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     a table beside the quarantine.
     """
     from tonecraft.plans.ingest import ingest_lines
+    checkpoint_root(spark)
     lines = ingest_lines(tables.load(spark, folder, "polarity_lines"),
-                         new_work_path(spark, "lines-quarantine"))
+                         new_work_path(spark, "lines-quarantine")).checkpoint(eager=True)
     docs = lines.select("line_id", "text")
     scored = ensemble_scores(docs, common.lexicon(spark, folder),
                              common.vectorizer_stop_words(spark, folder),
