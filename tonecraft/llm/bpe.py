@@ -27,7 +27,6 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tonecraft.llm.tables import materialize
 from tonecraft.llm.text_blocks import blocks
@@ -190,19 +189,14 @@ def piece_table(tokenizer_json: str) -> list[bytes]:
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """The text that each row's ids stand for: all columns, and ``decoded``.
 
-    Bytes that are not valid UTF-8 become U+FFFD.  Null ids give an empty text.
+    The pieces are an array, so an id finds its piece by place.  They are joined
+    as hexadecimal digits, because a piece may hold part of a character.  Bytes
+    that are not valid UTF-8 become U+FFFD.  Null ids give an empty text.
     """
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_table(tokenizer_json)
-        for batch in batches:
-            texts = (b"".join(map(pieces.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist()))
-                     if ids.is_valid else b"" for ids in batch.column("ids"))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())],
-                [*batch.schema.names, "decoded"])
-
-    schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
-    return encoded.mapInArrow(join_pieces, schema)
+    pieces = F.split(F.lit(",".join(p.hex() for p in piece_table(tokenizer_json))), ",")
+    digits = F.array_join(F.transform("ids", lambda i: F.get(pieces, i)), "")
+    text = F.make_valid_utf8(F.unhex(digits).cast("string"))
+    return encoded.withColumn("decoded", F.coalesce(text, F.lit("")))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at a time; numpy temporaries take about 60 times as much.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 
 def _fold_table() -> np.ndarray:
