@@ -8,8 +8,8 @@ remains get tables of their own.  A score is the sum of one entry per table,
 so scoring is a few array additions per document.
 
 Only the text is used.  A null text counts as empty and gets a score like any
-other.  The model is fitted on at most ``TRAINING_ROWS`` labelled rows, chosen
-by a hash of doc_id; all documents are scored.  Repeated labels of a document
+other.  The model is fitted on about ``TRAINING_ROWS`` labelled rows at most,
+chosen by a hash of doc_id; all documents are scored.  Repeated labels of a document
 are averaged, null labels are ignored, and without any label each score is 0.5.
 """
 
@@ -199,8 +199,10 @@ def fit_quality(features: DataFrame, labels: DataFrame) -> AdditiveModel:
     """Fit the model on labelled rows that are not held out."""
     known = labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.avg(F.col("quality").cast("double")).alias("label"))
-    rows = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).limit(TRAINING_ROWS)
-            .select("label", *FEATURES).toPandas().to_numpy(np.float64))
+    labelled = materialize(features.join(known, "doc_id"), "labelled-features")
+    share = TRAINING_ROWS / max(labelled.count(), 1)
+    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = chosen.select("label", *FEATURES).toPandas().to_numpy(np.float64)
     return AdditiveModel().fit(rows[:, 1:], rows[:, 0])
 
 
