@@ -62,6 +62,17 @@ def test_terms_that_reveal_an_address_are_marked(spark):
     assert texts[12] == rows[6][1]
 
 
+def test_terms_are_marked_far_from_the_address_and_in_texts_without_it(spark):
+    # Made-up people and addresses.
+    filler = "and the day went on as before " * 10
+    rows = [(i, f"{'abcdefgh'[i] * 5} Zarkov, zed@mail.example.com, {filler}") for i in range(6)]
+    rows += [(10, f"Write to zed@mail.example.com. {filler} That was ZARKOV, said Zarkova."), (11, "Nobody saw Zarkov or zarkov@mail.example.org.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert texts[10].endswith("That was [TERM], said Zarkova.")
+    assert texts[11] == "Nobody saw [TERM] or [EMAIL]."
+
+
 def test_overlapping_spans_are_replaced_once(spark):
     docs = spark.createDataFrame([(1, "call +30569309025904 now")], "doc_id long, text string")
     assert [s.kind for s in personal_data.find_personal_data(docs).collect()[0].spans] == ["phone", "card"]

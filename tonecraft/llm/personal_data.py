@@ -5,7 +5,8 @@ card numbers and phone numbers.  The corpus then says which words reveal them.
 For a word t near an entity e, P(e | t) is the share of all occurrences of t in
 the corpus that stand near e.  Where that share passes a threshold, and enough
 different surroundings show the pair, reading t is as good as reading e, so t
-is marked there as well.  Marked spans are replaced by the name of their kind.
+is marked wherever it occurs, also far from e and in texts without it.  Marked
+spans are replaced by the name of their kind.
 
 All steps are built-in expressions, joins and grouped aggregates.  Entities and
 words are counted map-side first, so one address in a third of all documents
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecraft.llm.tables import materialize
+from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.tables import load
 
 # Kinds in the order in which spans with one start are listed.  Where a run of
@@ -42,11 +44,13 @@ NEAR = 80
 DISCLOSURE = 0.5
 # Different surroundings in which the word and the entity have to meet.
 SUPPORT = 3
+# Largest table of terms, or of the texts that hold some, that is sent to all tasks.
+SHARED_BYTES = 32 << 20
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def _places(text: Column, pattern: str) -> Column:
+def _places(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern in order: array of (start, end, value)."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -59,7 +63,7 @@ def _places(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["found"])
                         .otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["found"]).otherwise(start["found"])
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, start, step)["found"]).otherwise(start["found"])
 
 
 def _luhn(digits: Column) -> Column:
@@ -96,25 +100,34 @@ def direct_identifiers(text: Column) -> Column:
 
 
 def _near_words(text: Column, spans: Column, span: Column) -> Column:
-    """The words around a span that are no part of any span, with their places."""
+    """The words around a span that are no part of any span."""
     begin = F.greatest(span["start"] - NEAR, F.lit(0))
     around = F.substring(text, begin + 1, span["end"] + NEAR - begin)
     inner = F.filter(_places(around, WORD), lambda w: (
         ((w["start"] > 0) | (begin == 0)) & ((w["end"] < F.length(around)) | (begin + w["end"] == F.length(text)))
         & ~F.exists(spans, lambda s: (s["start"] < begin + w["end"]) & (s["end"] > begin + w["start"]))))
     return F.transform(inner, lambda w: F.struct(
-        F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(around).alias("place"),
-        (begin + w["start"]).alias("start"), (begin + w["end"]).alias("end")))
+        F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(around).alias("place")))
 
 
 def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (entity, term) of which the term gives the entity away."""
+    """The distinct terms that give some entity away."""
     pairs = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("places"))
              .filter(F.col("places") >= SUPPORT))
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
     return (pairs.join(words.groupBy("term").agg(F.count("*").alias("total")), "term")
-            .filter(F.col("n") >= DISCLOSURE * F.col("total")).select("entity", "term"))
+            .filter(F.col("n") >= DISCLOSURE * F.col("total")).select("term").distinct())
+
+
+def _term_spans(text: Column, direct: Column, words: Column) -> Column:
+    """All places of the given words in a text that touch no direct identifier."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    free = F.filter(_places(text, pattern), lambda w: ~F.exists(
+        direct, lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
+    return F.transform(free, lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), w["end"].alias("end"), F.lit("term").alias("kind"),
+        F.lower(w["value"]).alias("value"))).cast(SPAN)
 
 
 def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -124,16 +137,21 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     direct (spans of the patterns) and spans (those and the revealing terms).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", *carry, text.alias("_text"), F.monotonically_increasing_id().alias("_row")).withColumn(
-        "direct", direct_identifiers(F.col("_text")))
+    texts = docs.select("doc_id", *carry, text.alias("_text"), F.xxhash64(text).alias("_key"))
+    found = texts.withColumn("direct", direct_identifiers(F.col("_text")))
     near = F.flatten(F.transform("direct", lambda s: _near_words(F.col("_text"), F.col("direct"), s)))
-    rows = materialize(found.select("doc_id", *carry, "_row", "direct", near.alias("_near")), "identifiers")
-    near = rows.select("_row", F.inline("_near"))
-    terms = materialize(revealing_terms(near, docs), "revealing-terms")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))
-    marked = near.join(terms, ["entity", "term"]).groupBy("_row").agg(F.collect_set(span).alias("_terms"))
-    every = F.array_sort(F.concat("direct", F.coalesce(F.col("_terms").cast(SPAN), F.array().cast(SPAN))))
-    return rows.drop("_near").join(marked, "_row", "left").select("doc_id", *carry, "direct", every.alias("spans"))
+    terms = materialize(revealing_terms(found.select(F.inline(near)), docs), "revealing-terms")
+
+    # Each text's distinct words are looked up once, and only texts that hold a
+    # term are searched for its places.  Texts that share a key share the terms
+    # to search for, which are right for all of them.
+    words = texts.select("_key", F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)))).alias("_word"))
+    holding = materialize(words.withColumn("term", F.lower("_word")).join(broadcast_if_small(terms, SHARED_BYTES), "term")
+                          .groupBy("_key").agg(F.collect_set("_word").alias("_words")), "texts-with-terms")
+    marked = F.when(F.col("_words").isNotNull(), _term_spans(F.col("_text"), F.col("direct"), F.col("_words")))
+    every = F.array_sort(F.concat("direct", F.coalesce(marked, F.array().cast(SPAN))))
+    return (texts.join(broadcast_if_small(holding, SHARED_BYTES), "_key", "left")
+            .withColumn("direct", direct_identifiers(F.col("_text"))).select("doc_id", *carry, "direct", every.alias("spans")))
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
