@@ -73,6 +73,21 @@ def test_terms_are_marked_far_from_the_address_and_in_texts_without_it(spark):
     assert texts[11] == "Nobody saw [TERM] or [EMAIL]."
 
 
+def test_short_names_beside_an_address_seen_once_are_marked(spark):
+    # Made-up people and addresses.
+    rows = [(1, "Ask Kim, k7@mail.example.com, for the key. Later Kim left."), (2, "The key is here: ask for it. He left later.")]
+    rows += [(10 + i, f"Ask for the key later, {i}: x{i}@mail.example.com") for i in range(40)]
+    texts = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[1] == "Ask [TERM], [EMAIL], for the key. Later [TERM] left."
+
+
+def test_an_address_on_every_page_marks_no_common_words(spark):
+    # A made-up footer.
+    rows = [(i, f"All of the news. Write to the desk: desk@mail.example.com {i}") for i in range(300)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("size(spans) <> 1").count() == 0
+
+
 def test_overlapping_spans_are_replaced_once(spark):
     docs = spark.createDataFrame([(1, "call +30569309025904 now")], "doc_id long, text string")
     assert [s.kind for s in personal_data.find_personal_data(docs).collect()[0].spans] == ["phone", "card"]

@@ -2,11 +2,12 @@
 
 Patterns find the protected entities: e-mail addresses, IP addresses, payment
 card numbers and phone numbers.  The corpus then says which words reveal them.
-For a word t near an entity e, P(e | t) is the share of all occurrences of t in
-the corpus that stand near e.  Where that share passes a threshold, and enough
-different surroundings show the pair, reading t is as good as reading e, so t
-is marked wherever it occurs, also far from e and in texts without it.  Marked
-spans are replaced by the name of their kind.
+For a word t near an entity e, P(e | t) is the share of all texts with t in which
+t stands near e.  Where that share passes a threshold, and t tells more than how
+common e is anyway (their pointwise mutual information), reading t is as good as
+reading e.  This holds for words of any length and for entities seen only once.
+Such a t is marked wherever it occurs, also far from e and in texts without it.
+Marked spans are replaced by the name of their kind.
 
 All steps are built-in expressions, joins and grouped aggregates.  Entities and
 words are counted map-side first, so one address in a third of all documents
@@ -36,14 +37,22 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-WORD = r"\p{L}{4,}+"
+WORD = r"\p{L}++"
 
 # Characters on either side of an entity in which words are near it.
 NEAR = 80
-# Share of a word's occurrences near one entity from which the word is marked.
+# Share of a word's texts with it near one entity from which the word is marked.
 DISCLOSURE = 0.5
-# Different surroundings in which the word and the entity have to meet.
-SUPPORT = 3
+# Least factor by which the word has to raise the chance of the entity.  Without
+# it, an address on most pages would mark every "the".
+LIFT = 1.5
+# Least bits of information over all texts that show the pair, so that chance does
+# so in 1 of 32 cases at most.  In a corpus of some size one text is enough
+# for a rare entity; one on many pages has to meet the word more often.
+EVIDENCE_BITS = 5
+# Texts without the entity that are assumed beside the given ones, since a small
+# corpus says little on how common an entity is.
+UNSEEN_TEXTS = 10
 # Largest table of terms, or of the texts that hold some, that is sent to all tasks.
 SHARED_BYTES = 32 << 20
 
@@ -107,17 +116,29 @@ def _near_words(text: Column, spans: Column, span: Column) -> Column:
         ((w["start"] > 0) | (begin == 0)) & ((w["end"] < F.length(around)) | (begin + w["end"] == F.length(text)))
         & ~F.exists(spans, lambda s: (s["start"] < begin + w["end"]) & (s["end"] > begin + w["start"]))))
     return F.transform(inner, lambda w: F.struct(
-        F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(around).alias("place")))
+        F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term")))
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """The distinct terms that give some entity away."""
-    pairs = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count("*").alias("places"))
-             .filter(F.col("places") >= SUPPORT))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    return (pairs.join(words.groupBy("term").agg(F.count("*").alias("total")), "term")
-            .filter(F.col("n") >= DISCLOSURE * F.col("total")).select("term").distinct())
+def _words(text: Column) -> Column:
+    """The distinct words of a text, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+
+
+def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct terms that give some entity away.
+
+    ``near`` has a row (_row, entity, term) for each word near an entity, and one
+    with an empty term for the entity itself.
+    """
+    pairs = materialize(near.distinct().groupBy("entity", "term").agg(F.count("*").alias("n")), "entity-terms")
+    entities = pairs.filter("term = ''").select("entity", F.col("n").alias("entity_texts"))
+    words = texts.select(F.explode(F.array_distinct(F.transform(_words(F.col("_text")), F.lower))).alias("term"))
+    totals = words.groupBy("term").agg(F.count("*").alias("total"))
+    share = F.col("n") / F.col("total")
+    lift = share * (texts.count() + UNSEEN_TEXTS) / F.col("entity_texts")
+    return (pairs.filter("term <> ''").join(entities, "entity").join(totals, "term")
+            .filter((share >= DISCLOSURE) & (lift >= LIFT) & (F.col("n") * F.log2(lift) >= EVIDENCE_BITS))
+            .select("term").distinct())
 
 
 def _term_spans(text: Column, direct: Column, words: Column) -> Column:
@@ -138,14 +159,16 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", *carry, text.alias("_text"), F.xxhash64(text).alias("_key"))
-    found = texts.withColumn("direct", direct_identifiers(F.col("_text")))
-    near = F.flatten(F.transform("direct", lambda s: _near_words(F.col("_text"), F.col("direct"), s)))
-    terms = materialize(revealing_terms(found.select(F.inline(near)), docs), "revealing-terms")
+    found = texts.withColumn("_row", F.monotonically_increasing_id()).withColumn("direct", direct_identifiers(F.col("_text")))
+    near = F.flatten(F.transform("direct", lambda s: F.concat(
+        F.array(F.struct(F.lower(s["value"]).alias("entity"), F.lit("").alias("term"))),
+        _near_words(F.col("_text"), F.col("direct"), s))))
+    terms = materialize(revealing_terms(found.select("_row", F.inline(near)), texts), "revealing-terms")
 
     # Each text's distinct words are looked up once, and only texts that hold a
     # term are searched for its places.  Texts that share a key share the terms
     # to search for, which are right for all of them.
-    words = texts.select("_key", F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)))).alias("_word"))
+    words = texts.select("_key", F.explode(_words(F.col("_text"))).alias("_word"))
     holding = materialize(words.withColumn("term", F.lower("_word")).join(broadcast_if_small(terms, SHARED_BYTES), "term")
                           .groupBy("_key").agg(F.collect_set("_word").alias("_words")), "texts-with-terms")
     marked = F.when(F.col("_words").isNotNull(), _term_spans(F.col("_text"), F.col("direct"), F.col("_words")))
