@@ -37,6 +37,23 @@ def test_host_and_claim_decide_where_the_text_says_little(spark):
     assert (found[900], found[901]) == ("aa", "bb")
 
 
+def test_every_declared_language_is_found(spark):
+    # Made-up words of 80 made-up languages; the last ones are declared least often.
+    rng, data = random.Random(8), []
+    codes = [f"q{a}{b}" for a in "abcdefgh" for b in "abcdefghij"]
+    for i, code in enumerate(codes):
+        words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(8)]
+        data += [(len(data) + j, " ".join(rng.choices(words, k=60)), code if j else None, None, None, code) for j in range(4 if i < 70 else 3)]
+    table = spark.createDataFrame([r[:5] for r in data], "doc_id long, text string, declared string, suffix string, host string")
+    found = {r.doc_id: (r.language, r.accepted) for r in language.identify_languages(table).collect()}
+    assert all(found[r[0]] == (r[5], True) for r in data)
+
+
+def test_long_and_short_codes_are_one_language(spark):
+    table = spark.createDataFrame([("eng",), ("en-GB",), ("ger",), ("deu",), ("fil-PH",), ("english",)], "code string")
+    assert [r[0] for r in table.select(language._declared(table.code)).collect()] == ["en", "en", "de", "de", "fil", ""]
+
+
 def test_without_claims_or_rows(spark):
     table = spark.createDataFrame([(1, "abc", None, None, None)], "doc_id long, text string, declared string, suffix string, host string")
     assert [r.accepted for r in language.identify_languages(table).collect()] == [False]
