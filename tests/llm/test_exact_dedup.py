@@ -31,6 +31,30 @@ def test_a_second_batch_is_held_against_the_first(spark):
     assert not any(r.kept for r in exact_dedup.deduplicate(first.union(second), index).collect())
 
 
+def test_a_later_session_finds_the_index_in_its_folder(spark, tmp_path):
+    path = f"{tmp_path}/it's an index"
+    first = spark.createDataFrame([(1, "one", "x"), (2, "two", "x")], DOCS)
+    second = spark.createDataFrame([(3, "TWO", "x"), (4, "three", "x")], DOCS)
+    assert len(exact_dedup.keep_distinct(first, exact_dedup.DigestIndex(spark, path, buckets=3)).collect()) == 2
+    later = spark.newSession()  # has temporary views of its own; the table is in neither catalog by now
+    assert not [t for t in later.catalog.listTables() if t.name.startswith("text_digests")]
+    index = exact_dedup.DigestIndex(later, path)
+    assert index.buckets == 3
+    assert [r.doc_id for r in exact_dedup.deduplicate(second, index).collect() if r.kept] == [4]
+    assert spark.read.parquet(f"{path}/digests").count() == 3
+    assert not any(r.kept for r in exact_dedup.deduplicate(first.union(second), exact_dedup.DigestIndex(spark, path)).collect())
+
+
+def test_only_the_buckets_are_shuffled_to_meet_the_index(spark, tmp_path):
+    index = exact_dedup.DigestIndex(spark, str(tmp_path / "index"), buckets=8)
+    exact_dedup.deduplicate(spark.createDataFrame([(i, str(i), "x") for i in range(50)], DOCS), index)
+    index.open("bigint")
+    digests = spark.createDataFrame([("a", 1)], "digest string, doc_id long")
+    plan = index.unseen(digests.repartition(8, "digest"))._jdf.queryExecution().executedPlan().toString()
+    index.close()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+
+
 def test_one_row_stays_of_rows_that_repeat(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (1, "b", "y"), (None, "c", None), (None, "c", None),
                                   (5, None, None), (6, "", None), (7, "long " * 50_000, "z")], DOCS)

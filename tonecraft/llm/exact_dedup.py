@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonecraft.functions.text import lower_ascii
 from tonecraft.llm.tables import materialize
-from tonecraft.session import checkpoint_root
+from tonecraft.session import new_work_path
 from tonecraft.tables import load
 
 # Buckets of a new index.  A bucket is read by one task, so this also sets how
@@ -35,22 +36,46 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A saved table ``(digest, doc_id)``, bucketed and sorted by digest."""
+    """A saved set of ``(digest, doc_id)`` rows, bucketed and sorted by digest.
 
-    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = INDEX_BUCKETS) -> None:
-        self.spark, self.table, self.path, self.buckets = spark, table, path, buckets
+    The folder is all there is to keep: the files and the number of their buckets
+    lie in it, so a later session finds the index there, whatever its catalog holds.
+    The catalog has a table over the files only while a batch is worked on.
+    ``buckets`` counts for a new index; one that exists keeps its own number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = INDEX_BUCKETS) -> None:
+        self.spark, self.path = spark, path.rstrip("/")
+        self.buckets = self._saved_buckets() or buckets
+        self.table = f"text_digests_{uuid.uuid4().hex[:12]}"
+
+    def _saved_buckets(self) -> int | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/layout").first().buckets
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def open(self, doc_id_type: str) -> None:
+        """Register the files, which may be none yet, as a bucketed table."""
+        if self._saved_buckets() is None:
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.parquet(f"{self.path}/layout")
+        location = f"{self.path}/digests".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {self.table} (digest STRING, doc_id {doc_id_type}) USING parquet "
+                       f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+
+    def close(self) -> None:
+        """Take the table out of the catalog.  The files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows of ``digests`` whose digest the index lacks."""
-        if not self.spark.catalog.tableExists(self.table):
-            return digests
         return digests.join(self.spark.table(self.table).select("digest").hint("merge"), "digest", "left_anti")
 
     def append(self, digests: DataFrame) -> None:
         """Add distinct digests that ``unseen`` returned."""
-        (digests.select("digest", "doc_id").repartition(self.buckets, "digest")
-         .write.mode("append").format("parquet").option("path", self.path)
-         .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
+        digests.select("digest", "doc_id").repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -65,10 +90,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
                                    F.monotonically_increasing_id().alias("row")), "digests")
     groups = rows.groupBy(F.col("text_sha256").alias("digest")).agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
-    new = materialize(index.unseen(groups).select(
-        "digest", F.col("last.doc_id").alias("doc_id"), F.col("last.row").alias("last_row"), "group_size"),
-        "new-digests")
-    index.append(new)
+    index.open(docs.schema["doc_id"].dataType.simpleString())
+    try:
+        new = materialize(index.unseen(groups).select(
+            "digest", F.col("last.doc_id").alias("doc_id"), F.col("last.row").alias("last_row"), "group_size"),
+            "new-digests")
+        index.append(new)
+    finally:
+        index.close()
     # Both sides are read from tables, so adaptive execution can split the
     # partition of a text that very many rows share.
     return rows.join(new.withColumnRenamed("doc_id", "keep_id"), F.col("text_sha256") == F.col("digest"), "left").select(
@@ -93,9 +122,7 @@ def keep_distinct(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def new_index(spark: SparkSession) -> DigestIndex:
     """An empty index in the shared work folder, with a bucket per shuffle partition."""
-    name = f"text_digests_{uuid.uuid4().hex[:12]}"
-    return DigestIndex(spark, name, f"{checkpoint_root(spark)}/{name}",
-                       int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return DigestIndex(spark, new_work_path(spark, "text-digests"), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
