@@ -60,6 +60,16 @@ def test_matches_equal_brute_force(spark):
             assert any(q[m.item_word:m.item_word + m.n_words] == piece for q in questions)
 
 
+def test_one_word_repeated_in_items_and_texts(spark):
+    items = [(1, "0 " * 3000), (2, "0 " * 10), (3, "0 0 0"), (4, "0 " * 3000), (5, "1 0 0 0 0 0 0 0 0 0 0 0 2")]
+    docs = [(1, "0 " * 50_000), (2, "x 0 0 y"), (3, "x 0 0 0 y"), (4, "0 " * 12 + "2")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    rows = {r.doc_id: r for r in found.selectExpr("*", "array_max(matches.n_words) AS longest").drop("matches").collect()}
+    assert [(rows[i].n_hit, rows[i].item_ids, rows[i].longest) for i in range(1, 5)] == [
+        (50_000, ["1", "2", "3", "4", "5"], 3000), (0, [], None), (3, ["3"], 3), (13, ["1", "2", "3", "4", "5"], 12)]
+
+
 def test_clean_rows_stay_with_all_columns(spark):
     docs, items = sample_rows()
     table = spark.createDataFrame([(i, t, "en", i * 2) for i, t in docs],

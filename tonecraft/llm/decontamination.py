@@ -6,8 +6,10 @@ in it.  The hits are grown to the longest verbatim matches and reported with
 their places.  No training text is shuffled: a block is searched where it is
 read, so the job scales with the number of tasks.
 
-The test items are small next to the corpus but not of fixed size, so they are
-sent to the tasks in blocks of bounded size, each searched in turn.
+The test items are small next to the corpus.  Every task holds them all, in blocks
+of bounded size that are searched in turn.  Equal windows of items are searched
+once, and a place of a text is kept for one window of each size at most, so texts
+and items that repeat one word take no more memory than others.
 
 A match counts from ``WINDOW`` consecutive words of an item; an item of fewer
 words, but not none, has to occur whole.  Words are compared after lower-casing
@@ -32,23 +34,27 @@ from tonecraft.tables import load
 WINDOW = 10
 # Characters of test items searched at a time.
 ITEM_BLOCK_CHARS = 16_000_000
-# Suffix keys compared at a time, to bound memory.
+# Suffix keys compared, and matches grown, at a time, to bound memory.
 KEY_ROWS = 1 << 19
+# Words by which matches grow at a time.
+STEP = 16
 
 MATCH_TYPE = "array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>"
 
 
 @dataclass
 class ItemBlock:
-    """Test items as word ids (0 ends an item) with their searched suffixes."""
+    """Test items as word ids (0 ends an item) with their windows."""
 
     names: list[str | None]
     vocabulary: np.ndarray  # sorted word hashes; id = place + 1
     words: np.ndarray       # ids of all items, each followed by 0
-    starts: np.ndarray      # first word of each searched suffix
-    sizes: np.ndarray       # words of it that have to match
-    item: np.ndarray        # item of each suffix
     first: np.ndarray       # first word of each item
+    starts: np.ndarray      # first word of each window, by window and then by the word before it
+    item: np.ndarray        # item of each start
+    before: np.ndarray      # number of the start's window and word before it as one key, sorted
+    windows: np.ndarray     # a start of each distinct window
+    sizes: np.ndarray       # words of each distinct window
 
     @classmethod
     def build(cls, rows: list[tuple[object, str | None]], window: int) -> ItemBlock:
@@ -65,9 +71,21 @@ class ItemBlock:
         left = first[item] + counts[item] - places  # words from here to the item's end
         whole = counts[item] < window
         searched = np.where(whole, places == first[item], left >= window)
-        sizes = np.where(whole, counts[item], window)
-        return cls([None if i is None else str(i) for i, _ in rows], vocabulary, words,
-                   places[searched], sizes[searched], item[searched], first)
+        starts, item = places[searched], item[searched]
+        sizes = np.where(whole, left, window)[searched]
+        # A window of fewer words ends in zeros, so its size is part of its key.
+        keys = _keys(words, starts, max(window, 1))
+        beyond = np.arange(max(window, 1))[None, :] >= sizes[:, None]
+        keys = np.where(beyond, 0, keys.view(">u4").reshape(len(starts), -1)).astype(">u4").view(keys.dtype).ravel()
+        _, one, number = np.unique(keys, return_index=True, return_inverse=True)
+        before = _pair(number, words[starts - 1] * (starts > 0))
+        order = np.argsort(before, kind="stable")
+        return cls([None if i is None else str(i) for i, _ in rows], vocabulary, words, first,
+                   starts[order], item[order], before[order], starts[one], sizes[one])
+
+
+def _pair(window: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (window.astype(np.int64) << 32) | word.astype(np.int64)
 
 
 def item_blocks(items: DataFrame, window: int) -> Iterator[ItemBlock]:
@@ -89,58 +107,79 @@ def _keys(words: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
     return np.ascontiguousarray(view[starts].astype(">u4")).view(f"S{4 * span}").ravel()
 
 
-def _matches(words: np.ndarray, items: ItemBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Search every test suffix in the suffix array of ``words``.
-
-    Returns pairs of (test suffix, place in ``words``) that agree in the words
-    that have to match.
-    """
+def _hits(words: np.ndarray, items: ItemBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Search every distinct window in the suffix array of ``words``: pairs of (window, place)."""
     none = np.zeros(0, np.int64)
-    if not len(items.starts):
+    if not len(items.windows):
         return none, none
     span, least = int(items.sizes.max()), int(items.sizes.min())
     # A suffix matters only if enough words known from the items follow.
     ends = np.append(np.flatnonzero(words == 0), len(words))
     known = np.flatnonzero(words)
     known = known[ends[np.searchsorted(ends, known)] - known >= least]
-    ids = _keys(items.words, items.starts, span).view(">u4").reshape(-1, span)
+    ids = _keys(items.words, items.windows, span).view(">u4").reshape(-1, span)
     beyond = np.arange(span)[None, :] >= items.sizes[:, None]
     low, high = (np.where(beyond, end, ids).astype(">u4").view(f"S{4 * span}").ravel() for end in (0, 0xFFFFFFFF))
-    suffixes, places = [none], [none]
+    windows, places = [none], [none]
     for at in range(0, len(known), KEY_ROWS):
         own = known[at:at + KEY_ROWS]
         keys = _keys(words, own, span)
         order = np.argsort(keys)
         keys = keys[order]
         first, last = np.searchsorted(keys, low, "left"), np.searchsorted(keys, high, "right")
-        found = last - first
-        suffix = np.repeat(np.arange(len(found)), found)
-        inner = np.arange(len(suffix)) - np.repeat(np.cumsum(found) - found, found)
-        suffixes.append(suffix)
-        places.append(own[order[np.repeat(first, found) + inner]])
-    return np.concatenate(suffixes), np.concatenate(places)
-
-
-def _grow(words: np.ndarray, items: ItemBlock, suffix: np.ndarray,
-          place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all hits, the leftmost of each verbatim match, and the match's length."""
-    start = items.starts[suffix]
-    before_item = items.words[start - 1] * (start > 0)
-    before_text = words[place - 1] * (place > 0)
-    leftmost = (before_item == 0) | (before_item != before_text)
-    suffix, place, start = suffix[leftmost], place[leftmost], start[leftmost]
-    length = items.sizes[suffix].copy()
-    grows = np.arange(len(suffix))
+        window, inner = _ranges(last - first)
+        windows.append(window)
+        places.append(own[order[first[window] + inner]])
+    return np.concatenate(windows), np.concatenate(places)
+
+
+def _ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and place within the range of each element of ranges with these sizes."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _matches(words: np.ndarray, items: ItemBlock, window: np.ndarray,
+             place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The verbatim matches that start with the given hits: (start in items, place, length), in bounded parts.
+
+    A match starts where the words before it differ or an item begins, so of the
+    starts of a window those after the same word as the hit are left out.
+    """
+    word = words[place - 1] * (place > 0)
+    begin, end = np.searchsorted(items.before, window << 32), np.searchsorted(items.before, (window + 1) << 32)
+    skip = np.searchsorted(items.before, _pair(window, word), "left")
+    after = np.where(word > 0, np.searchsorted(items.before, _pair(window, word), "right"), skip)
+    found = (end - begin) - (after - skip)
+    total = np.cumsum(found)
+    at = 0
+    while at < len(found):
+        upto = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + KEY_ROWS, "right")))
+        hit, inner = _ranges(found[at:upto])
+        hit += at
+        start = begin[hit] + inner
+        start = np.where(start < skip[hit], start, start + (after - skip)[hit])
+        yield start, place[hit], _lengths(words, items, items.starts[start], place[hit], items.sizes[window[hit]])
+        at = upto
+
+
+def _lengths(words: np.ndarray, items: ItemBlock, start: np.ndarray, place: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many words agree from each start in the items and place in the text on, of which ``size`` are known to."""
+    ours = np.lib.stride_tricks.sliding_window_view(np.append(items.words, np.zeros(STEP, np.uint32)), STEP)
+    theirs = np.lib.stride_tricks.sliding_window_view(np.append(words, np.zeros(STEP, np.uint32)), STEP)
+    length = size.copy()
+    grows = np.arange(len(start))
     while len(grows):
-        ours, theirs = start[grows] + length[grows], place[grows] + length[grows]
-        same = (items.words[ours] != 0) & (items.words[ours] == words[theirs])
-        grows = grows[same]
-        length[grows] += 1
-    return suffix, place, length
+        own = ours[start[grows] + length[grows]]
+        differ = (own == 0) | (own != theirs[place[grows] + length[grows]])
+        more = np.where(differ.any(axis=1), differ.argmax(axis=1), STEP)
+        length[grows] += more
+        grows = grows[more == STEP]
+    return length
 
 
-def _search(batches: Iterator[pa.RecordBatch], shared: list) -> Iterator[tuple]:
-    """Per block of rows: the batch, its rows, and what was found in each."""
+def _search(batches: Iterator[pa.RecordBatch], shared: list, listed: bool) -> Iterator[tuple]:
+    """Per block of rows: the batch, its rows, and what was found in each; matches and items only if ``listed``."""
     for batch in batches:
         for start, end, data, offsets in blocks(batch):
             hashes, counts = word_hashes(data, offsets)
@@ -156,15 +195,18 @@ def _search(batches: Iterator[pa.RecordBatch], shared: list) -> Iterator[tuple]:
                 known = np.append(items.vocabulary, np.uint64(0))[ids] == hashes
                 words = np.zeros(len(hit), np.uint32)
                 words[places] = np.where(known & (ids < len(items.vocabulary)), ids + 1, 0)
-                suffix, place, length = _grow(words, items, *_matches(words, items))
+                window, place = _hits(words, items)
                 np.add.at(hit, place, 1)
-                np.add.at(hit, place + length, -1)
-                rows = np.searchsorted(first, place, "right") - 1
-                for r, s, p, n in zip(rows.tolist(), suffix.tolist(), place.tolist(), length.tolist(), strict=True):
-                    i = int(items.item[s])
-                    matches[r].append((items.names[i], int(items.starts[s] - items.first[i]), p - int(first[r]), n))
-                    if items.names[i] is not None:
-                        names[r].add(items.names[i])
+                np.add.at(hit, place + items.sizes[window], -1)
+                if not listed:
+                    continue
+                for starts, place, length in _matches(words, items, window, place):
+                    rows = np.searchsorted(first, place, "right") - 1
+                    for r, s, p, n in zip(rows.tolist(), starts.tolist(), place.tolist(), length.tolist(), strict=True):
+                        i = int(items.item[s])
+                        matches[r].append((items.names[i], int(items.starts[s] - items.first[i]), p - int(first[r]), n))
+                        if items.names[i] is not None:
+                            names[r].add(items.names[i])
             covered = np.cumsum(hit)[places] > 0
             n_hit = np.bincount(row[covered], minlength=end - start)
             yield batch, start, end, counts, n_hit, names, matches
@@ -184,7 +226,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = pa.struct([("item_id", pa.string()), ("item_word", pa.int32()),
                            ("doc_word", pa.int32()), ("n_words", pa.int32())])
-        for batch, start, end, counts, n_hit, names, matches in _search(batches, shared):
+        for batch, start, end, counts, n_hit, names, matches in _search(batches, shared, listed=True):
             found = [[dict(zip(("item_id", "item_word", "doc_word", "n_words"), m, strict=True))
                       for m in sorted(own, key=lambda m: (m[2], -m[3], m[0] or "", m[1]))] for own in matches]
             yield pa.record_batch({
@@ -201,7 +243,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     shared = [docs.sparkSession.sparkContext.broadcast(b) for b in item_blocks(items, window)]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, start, end, _, n_hit, _, _ in _search(batches, shared):
+        for batch, start, end, _, n_hit, _, _ in _search(batches, shared, listed=False):
             yield batch.slice(start, end - start).filter(pa.array(n_hit == 0))
 
     return docs.mapInArrow(keep, docs.schema)
