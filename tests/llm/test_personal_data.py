@@ -97,3 +97,27 @@ def test_overlapping_spans_are_replaced_once(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, spans string")
     assert personal_data.find_personal_data(docs).count() == 0
+
+
+def test_long_tables_of_numbers_and_addresses(spark):
+    texts = {1: "17, 23.5, 1042; " * 60_000, 2: "".join(f"u{i}@mail.example.com, " for i in range(5_000)),
+             3: "4111 1111 1111 1111\t" * 5_000, 4: "12 " * 200_000}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.direct for r in personal_data.find_personal_data(docs).collect()}
+    assert {i: len(spans) for i, spans in found.items()} == {1: 0, 2: 5_000, 3: 5_000, 4: 0}
+    assert all(texts[2][s.start:s.end] == s.value for s in found[2])
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert clean == {1: texts[1], 2: "[EMAIL], " * 5_000, 3: "[CARD]\t" * 5_000, 4: texts[4]}
+
+
+def test_running_totals(spark):
+    from tonecraft.llm.arrays import part, pieces, running
+    F = personal_data.F
+    rows = [(list(range(n)),) for n in (0, 1, 2, 3, 10, 99, 1000)]
+    for values, total in spark.createDataFrame(rows, "v array<int>").select("v", running(F.col("v"), lambda a, b: a + b)).collect():
+        assert total == [sum(values[:i]) for i in range(len(values))]
+    text = "é🙂x" * 5_000
+    cuts = [(0, 0), (0, 3), (4095, 4097), (4096, 4096), (8191, 15_000), (14_990, 15_000), (100, 9_000)]
+    table = spark.createDataFrame([(text, a, b) for a, b in cuts], "t string, a int, b int")
+    got = table.select(part(pieces(F.col("t")), F.col("a"), F.col("b"))).collect()
+    assert [r[0] for r in got] == [text[a:b] for a, b in cuts]

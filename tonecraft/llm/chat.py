@@ -25,11 +25,11 @@ so its turns meet in one row; it has to fit the 2 GB that a value may hold.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonecraft.llm.arrays import let
+
 # What stands before and after the text of a turn, by role.
 MARKS = {
     "system": ("[SYSTEM_PROMPT] ", " [/SYSTEM_PROMPT]"),
@@ -45,11 +45,6 @@ CONTROL = rf"[<\[]/?{_NAMES}"
 TURN = rf"(?s)(?:\[(?:SYSTEM_PROMPT|INST|TURN)\])? .*?{CONTROL}"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def escape(text: Column) -> Column:
     """The text without control strings."""
     return F.regexp_replace(text, rf"([<\[])(\\*+)(/?{_NAMES})", r"$1\\$2$3")
@@ -107,8 +102,8 @@ def format_turns(turns: Column) -> Column:
     plain = F.flatten(F.transform(turns, lambda t: _turn_segments(t["role"], t["text"])))
     checked = lambda segments: F.when(comes_back(turns, segments), segments).otherwise(
         F.raise_error(F.lit("a formatted conversation does not read back as its source")))
-    return _let(plain, lambda p: F.when(comes_back(turns, p), p).otherwise(
-        _let(F.flatten(F.transform(turns, write)), checked)))
+    return let(plain, lambda p: F.when(comes_back(turns, p), p).otherwise(
+        let(F.flatten(F.transform(turns, write)), checked)))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -119,7 +114,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     own = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(own)).alias("turns"))
     source = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    return (grouped.select("conv_id", _let(source, format_turns).alias("segments"))
+    return (grouped.select("conv_id", let(source, format_turns).alias("segments"))
             .withColumn("formatted", join_segments(F.col("segments"))))
 
 

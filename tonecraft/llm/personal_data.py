@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonecraft.llm.arrays import entries, let, part, pieces, running
 from tonecraft.llm.tables import materialize
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.tables import load
@@ -29,11 +30,13 @@ from tonecraft.tables import load
 # Kinds in the order in which spans with one start are listed.  Where a run of
 # characters could hold many starts, a match begins at the run's first one or
 # where the last match ended, so no text takes quadratic time.  Possessive
-# quantifiers keep Java's matcher from recursing; they match the same spans.
+# quantifiers keep Java's matcher from recursing; they match the same spans.  Runs
+# of digits that are too short or too long for a card are not listed at all, which
+# matters in tables of numbers.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -41,6 +44,9 @@ WORD = r"\p{L}++"
 
 # Characters on either side of an entity in which words are near it.
 NEAR = 80
+# Identifiers that can start or end in those characters, at most: one kind's do not
+# overlap, and the shortest ones take 5 (e-mail), 7, 14 and 11 characters.
+MOST_NEAR = sum(2 * (NEAR // size + 2) for size in (5, 7, 14, 11))
 # Share of a word's texts with it near one entity from which the word is marked.
 DISCLOSURE = 0.5
 # Least factor by which the word has to raise the chance of the entity.  Without
@@ -61,18 +67,17 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 def _places(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern in order: array of (start, end, value)."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    def place(gaps: Column, values: Column) -> Column:
+        sizes = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))
+        found = F.zip_with(F.arrays_zip(gaps.alias("gap"), values.alias("value")), running(sizes, lambda a, b: a + b),
+                           lambda m, before: F.struct(
+                               (before + F.length(m["gap"])).alias("start"),
+                               (before + F.length(m["gap"]) + F.length(m["value"])).alias("end"), m["value"].alias("value")))
+        return F.slice(found, F.lit(1), F.size(values))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(F.coalesce(part["value"], F.lit("")))
-        span = F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["found"])
-                        .otherwise(F.concat(state["found"], F.array(span))).alias("found"))
-
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, start, step)["found"]).otherwise(start["found"])
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
+    return F.when(F.rlike(text, F.lit(pattern)), let(parts, lambda p: place(p["gaps"], p["values"]))).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _luhn(digits: Column) -> Column:
@@ -108,15 +113,19 @@ def direct_identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans(rank, kind) for rank, kind in enumerate(PATTERNS)])).cast(SPAN)
 
 
-def _near_words(text: Column, spans: Column, span: Column) -> Column:
-    """The words around a span that are no part of any span."""
-    begin = F.greatest(span["start"] - NEAR, F.lit(0))
-    around = F.substring(text, begin + 1, span["end"] + NEAR - begin)
-    inner = F.filter(_places(around, WORD), lambda w: (
-        ((w["start"] > 0) | (begin == 0)) & ((w["end"] < F.length(around)) | (begin + w["end"] == F.length(text)))
-        & ~F.exists(spans, lambda s: (s["start"] < begin + w["end"]) & (s["end"] > begin + w["start"]))))
-    return F.transform(inner, lambda w: F.struct(
-        F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term")))
+def _near_words(cut: Column, size: Column, spans: Column, span: Column, place: Column) -> Column:
+    """The words around a span that are no part of any span, in a text of ``size`` characters given as its pieces."""
+    begin, end = F.greatest(span["start"] - NEAR, F.lit(0)), F.least(span["end"] + NEAR, size)
+    close = F.filter(entries(spans, place - MOST_NEAR, place + MOST_NEAR), lambda s: (s["start"] < end) & (s["end"] > begin))
+
+    def words(x: Column) -> Column:
+        inner = F.filter(_places(x["around"], WORD), lambda w: (
+            ((w["start"] > 0) | (begin == 0)) & ((begin + w["end"] < end) | (end == size))
+            & ~F.exists(x["close"], lambda s: (s["start"] < begin + w["end"]) & (s["end"] > begin + w["start"]))))
+        return F.transform(inner, lambda w: F.struct(
+            F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term")))
+
+    return let(F.struct(part(cut, begin, end).alias("around"), close.alias("close")), words)
 
 
 def _words(text: Column) -> Column:
@@ -144,12 +153,24 @@ def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
 def _term_spans(text: Column, direct: Column, words: Column) -> Column:
     """All places of the given words in a text that touch no direct identifier."""
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
-    free = F.filter(_places(text, pattern), lambda w: ~F.exists(
-        direct, lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
-    return F.transform(free, lambda w: F.struct(
-        w["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), w["end"].alias("end"), F.lit("term").alias("kind"),
+    term = len(PATTERNS)
+    terms = F.transform(_places(text, pattern), lambda w: F.struct(
+        w["start"].alias("start"), F.lit(term).alias("rank"), w["end"].alias("end"), F.lit("term").alias("kind"),
         F.lower(w["value"]).alias("value"))).cast(SPAN)
 
+    def free(spans: Column) -> Column:
+        # In order of their starts, an identifier touches a term if it reaches over
+        # the term's start from before or if it comes next and starts inside.
+        reach = running(F.transform(spans, lambda s: F.when(s["rank"] < term, s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        following = F.concat(F.transform(F.slice(spans, F.lit(2), F.size(spans)), lambda s: F.when(
+            s["rank"] < term, s["start"])), F.array(F.lit(None).cast("int")))
+        placed = F.arrays_zip(spans.alias("span"), reach.alias("reach"), following.alias("next"))
+        kept = F.filter(placed, lambda p: (p["span"]["rank"] == term) & (p["reach"] <= p["span"]["start"])
+                        & (F.coalesce(p["next"], p["span"]["end"]) >= p["span"]["end"]))
+        return F.transform(kept, lambda p: p["span"])
+
+    return let(F.array_sort(F.concat(direct, terms)), free)
+
 
 def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The direct identifiers and revealing terms of every text.
@@ -160,9 +181,10 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", *carry, text.alias("_text"), F.xxhash64(text).alias("_key"))
     found = texts.withColumn("_row", F.monotonically_increasing_id()).withColumn("direct", direct_identifiers(F.col("_text")))
-    near = F.flatten(F.transform("direct", lambda s: F.concat(
+    cut = F.struct(pieces(F.col("_text")).alias("pieces"), F.length("_text").alias("size"))
+    near = F.when(F.size("direct") > 0, let(cut, lambda c: F.flatten(F.transform("direct", lambda s, i: F.concat(
         F.array(F.struct(F.lower(s["value"]).alias("entity"), F.lit("").alias("term"))),
-        _near_words(F.col("_text"), F.col("direct"), s))))
+        _near_words(c["pieces"], c["size"], F.col("direct"), s, i))))))
     terms = materialize(revealing_terms(found.select("_row", F.inline(near)), texts), "revealing-terms")
 
     # Each text's distinct words are looked up once, and only texts that hold a
@@ -178,18 +200,19 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span (or run of overlapping spans) replaced by its kind, as in ``[EMAIL]``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["parts"])
-                        .otherwise(F.concat(state["parts"], F.array(gap, label))).alias("parts"))
-
-    finish = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.aggregate(spans, start, step, finish)
+    """The text with each span (or run of overlapping spans) replaced by its kind, as in ``[EMAIL]``.
+
+    ``spans`` are in order of their starts.
+    """
+    def rewrite(cut: Column, own: Column) -> Column:
+        reach = running(F.transform(own, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        replaced = F.zip_with(own, reach, lambda s, at: F.when(s["start"] < at, "").otherwise(
+            F.concat(part(cut, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))))
+        rest = part(cut, F.array_max(F.transform(own, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(replaced, ""), rest)
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.struct(pieces(text).alias("cut"), spans.alias("spans")),
+                                                          lambda x: rewrite(x["cut"], x["spans"])))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
