@@ -9,8 +9,9 @@
 * ``run_stream_adjustments`` applies slider moves against the analysis
   table.  Bucket and text depend only on the move's target, so every move
   gives its row however late it comes.  The only state is the last applied
-  bucket and the latest event time of each submission: a small table with one
-  version per micro-batch, from which submissions long without a move expire.
+  bucket and the latest event time of each submission, in a log to which a batch
+  adds the submissions that it moved.  A batch reads the analyses and states of
+  those submissions only, so its cost follows its moves and not the history.
 
 Both checkpoint their progress in the folder given (on shared storage), so a
 restart resumes where the last committed batch ended.
@@ -25,6 +26,7 @@ from tonecraft import tables
 from tonecraft.plans import analysis as A
 from tonecraft.plans.text_jobs import admitted_submissions
 from tonecraft.session import checkpoint_root, new_work_path
+from tonecraft.streaming.keyed import SNAPSHOT_EVERY, KeyedTable, StateLog
 
 SUBMISSION_SCHEMA = "submit_id bigint, session_id bigint, ts timestamp, text string"
 MOVE_SCHEMA = "move_id bigint, submit_id bigint, ts timestamp, target double"
@@ -69,40 +71,42 @@ def read_stream_analysis(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).drop("batch_id").dropDuplicates([A.ID])
 
 
-def _new_state(known: DataFrame, applied: DataFrame) -> DataFrame:
-    """The state after a batch: last bucket and latest time, without expired submissions."""
-    latest = applied.groupBy(A.ID).agg(
-        F.max_by("bucket", F.struct("ts", "move_id")).alias("bucket"), F.max("ts").alias("last_ts"))
-    merged = (known.withColumn("fresh", F.lit(0)).unionByName(latest.withColumn("fresh", F.lit(1)))
-              .groupBy(A.ID).agg(F.max_by("bucket", "fresh").alias("bucket"), F.max("last_ts").alias("last_ts")))
-    newest = F.lit(merged.agg(F.max("last_ts")).first()[0]).cast("timestamp")
-    return merged.filter(F.col("last_ts") >= newest - F.expr(STATE_LIFETIME))
+def save_analyses(analyses: DataFrame) -> KeyedTable:
+    """The analyses that can be moved, stored so that a batch reads only those it needs."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in analyses.schema)
+    spark = analyses.sparkSession
+    return KeyedTable(spark, new_work_path(spark, "keyed-analyses"), A.ID, schema).write(analyses.filter("status = 'ok'"))
 
 
-def run_stream_adjustments(spark: SparkSession, folder: str, analyses: DataFrame, output: str,
-                           checkpoint: str, max_files_per_trigger: int = 1) -> None:
-    """Apply the slider-move stream to analyzed submissions.
+def run_stream_adjustments(spark: SparkSession, folder: str, analyses: KeyedTable, output: str,
+                           checkpoint: str, max_files_per_trigger: int = 1,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Apply the slider-move stream to analyzed submissions (see ``save_analyses``).
 
-    Each micro-batch reads the state version of the batch before it and writes
-    its own, so a retried batch repeats its output and state exactly.
+    Output and state of a micro-batch depend on the batches before it alone, so
+    a retried batch repeats them exactly.
     """
     moves = (spark.readStream.schema(MOVE_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(_table_files(folder, "slider_moves"))
              .filter(F.col("target").isNotNull()))
-    state = f"{output}_state"
+    state = StateLog(spark, f"{output}_state", A.ID, STATE_SCHEMA, STATE_LIFETIME, snapshot_every)
     checkpoint_root(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = (spark.read.schema(STATE_SCHEMA).parquet(f"{state}/batch_id={batch_id - 1}") if batch_id
-                 else spark.createDataFrame([], STATE_SCHEMA))
-        applied = A.located_moves(tables.distinct_moves(batch), analyses).checkpoint(eager=True)
-        before = known.select(A.ID, F.col("bucket").alias("last_bucket"))
+        own = tables.distinct_moves(batch).checkpoint(eager=True)
+        moved = own.select(A.ID).distinct()
+        analyzed = analyses.rows_of(moved)
+        applied = A.located_moves(own, analyzed).checkpoint(eager=True)
+        before = state.before(batch_id, moved).select(A.ID, F.col("bucket").alias("last_bucket"), F.col("last_ts").alias("known_ts"))
         steps = applied.join(before, A.ID, "left").withColumn("before", F.coalesce("last_bucket", "home"))
-        out = A.rewritten(A.with_previous_bucket(steps, "before"), analyses).select(
+        out = A.rewritten(A.with_previous_bucket(steps, "before"), analyzed).select(
             "move_id", A.ID, "ts", "bucket", "moved", "text")
         out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        _new_state(known, applied).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        latest = applied.groupBy(A.ID).agg(
+            F.max_by("bucket", F.struct("ts", "move_id")).alias("bucket"), F.max("ts").alias("last_ts"))
+        state.write(batch_id, latest.join(before, A.ID, "left").select(
+            A.ID, "bucket", F.greatest("last_ts", "known_ts").alias("last_ts")))
 
     query = (moves.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
@@ -126,6 +130,6 @@ def stream_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def stream_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Run the slider stream against the analysis table and read its result."""
     root = new_work_path(spark, "stream-adjustments")
-    analyses = A.analyze_submissions(spark, folder)
+    analyses = save_analyses(A.analyze_submissions(spark, folder))
     run_stream_adjustments(spark, folder, analyses, f"{root}/out", f"{root}/checkpoint")
     return read_stream_adjustments(spark, f"{root}/out")
