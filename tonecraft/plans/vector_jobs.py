@@ -10,7 +10,7 @@ from tonecraft.operators import vectors as V
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.plans import common
 from tonecraft.plans.text_jobs import admitted_submissions
-from tonecraft.session import new_work_path
+from tonecraft.session import checkpoint_root, new_work_path
 from tonecraft.sources.models_io import load_vectors_table, save_vectors_table
 
 
@@ -29,21 +29,23 @@ def fit_word_vectors(spark: SparkSession, folder: str,
     return load_vectors_table(spark, path)
 
 
-def refresh_word_vectors(spark: SparkSession, folder: str,
-                         min_count: int = V.DEFAULT_MIN_COUNT) -> DataFrame:
+def refresh_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """(word, n): words of the submitted texts that have no vector.
 
-    The vectors are retrained on the review corpus plus the submitted texts
-    and saved as a new table; the input vector table is left unchanged.
+    They get vectors from their neighbours in the review corpus and the submitted
+    texts together.  Those are saved with the old ones, which stay as they are, as
+    a new table; the input table is left unchanged.
     """
+    checkpoint_root(spark)
     admitted, _ = admitted_submissions(tables.load(spark, folder, "submissions"))
-    new_text = admitted.select(F.col("submit_id").alias("doc_id"), "text")
+    new_text = admitted.select(F.col("submit_id").alias("doc_id"), F.lit("new").alias("part"), "text")
     vectors = tables.load(spark, folder, "word_vectors")
-    missing = V.unknown_words(new_text, vectors, "doc_id")
+    missing = V.unknown_words(new_text, vectors, "doc_id").checkpoint(eager=True)
     corpus = (common.review_texts(spark, folder)
-              .select(F.col("review_id").alias("doc_id"), "text").unionByName(new_text))
-    path = new_work_path(spark, "word-vectors-refreshed")
-    save_vectors_table(V.fit_word_vectors(corpus, min_count, id_col="doc_id"), path)
+              .select(F.col("review_id").alias("doc_id"), F.lit("old").alias("part"), "text").unionByName(new_text))
+    corpus = corpus.select(F.struct("part", "doc_id").alias("doc_id"), "text")
+    save_vectors_table(V.fold_in_words(missing, corpus, vectors, id_col="doc_id"),
+                       new_work_path(spark, "word-vectors-refreshed"))
     return missing
 
 
