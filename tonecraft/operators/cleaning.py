@@ -21,7 +21,7 @@ from tonecraft.functions import text as T
 from tonecraft.functions.tokens import is_word, tokens
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.operators.spelling import correct_words
-from tonecraft.session import checkpoint_root
+from tonecraft.session import new_work_path
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,8 @@ def correct_text(docs: DataFrame, dictionary: DataFrame, id_col: str = "review_i
 
     Null text stays null; a text without tokens becomes empty.
 
+    The tokens are written once and read for both the corrections and the result,
+    so the text before them is computed once.
     The corrections (one row per distinct word) are written once to the
     shared folder and broadcast when their size allows, so the tokens are
     never shuffled by word (frequent words would be hot keys); they are
@@ -68,9 +70,11 @@ def correct_text(docs: DataFrame, dictionary: DataFrame, id_col: str = "review_i
     splitting.
     """
     others = [c for c in docs.columns if c not in (id_col, "text")]
-    toks = docs.select(id_col, *others, F.col("text").isNull().alias("_null"),
-                       F.posexplode_outer(tokens(F.col("text"))).alias("pos", "token"))
-    checkpoint_root(docs.sparkSession)
+    path = new_work_path(docs.sparkSession, "tokens")
+    split = docs.select(id_col, *others, tokens(F.col("text")).alias("_tokens"))
+    split.write.parquet(path)
+    toks = docs.sparkSession.read.schema(split.schema).parquet(path).select(
+        id_col, *others, F.col("_tokens").isNull().alias("_null"), F.posexplode_outer("_tokens").alias("pos", "token"))
     words = toks.filter(F.col("token").isNotNull() & is_word(F.col("token")))
     fixes = correct_words(words, dictionary).checkpoint(eager=True)
     fixed = F.coalesce("correction", "token")

@@ -150,16 +150,22 @@ def fit_counts(docs: DataFrame, stop_words: list[str], min_share: float = 0.1,
                max_share: float = 0.4, id_col: str = "review_id") -> DataFrame:
     """Count vocabulary: terms found in between min_share and max_share of docs.
 
-    Both bounds are inclusive.  Term frequencies are pre-aggregated on the
-    map side, so the shuffle carries one row per term and partition.
+    Both bounds are inclusive.  A bigram is in no more documents than either of
+    its words, so words are counted first, and only bigrams of words that reach
+    the lower bound are counted after that.  Those words are few: a document of w
+    distinct words adds to w counts, so at most mean(w) / min_share words reach it.
     """
-    n_docs = docs.count()
-    dfs = (_doc_terms(docs, stop_words, id_col)
-           .select(F.explode(F.array_distinct("terms")).alias("term"))
-           .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    kept = dfs.filter((F.col("df") >= F.lit(min_share) * F.lit(n_docs))
-                      & (F.col("df") <= F.lit(max_share) * F.lit(n_docs)))
-    return _index_terms(kept).select("term", "term_idx", "df")
+    n_docs = docs.select(id_col).count()
+    least, most = F.lit(min_share) * F.lit(n_docs), F.lit(max_share) * F.lit(n_docs)
+    runs = docs.select(vectorizer_runs(F.col("text"), stop_words).alias("_runs"))
+    count = lambda terms: (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= least))
+    checkpoint_root(docs.sparkSession)
+    words = count(runs.select(F.explode(F.array_distinct("_runs")).alias("term"))).checkpoint(eager=True)
+    common = broadcast_if_small(words.select("term"))
+    pairs = runs.select(F.explode(F.array_distinct(F.filter(with_bigrams(F.col("_runs")), lambda t: t.contains(F.lit(" "))))).alias("term"))
+    for side in (1, -1):
+        pairs = pairs.join(common.withColumnRenamed("term", "_word"), F.substring_index("term", " ", side) == F.col("_word"), "left_semi")
+    return _index_terms(words.unionByName(count(pairs)).filter(F.col("df") <= most)).select("term", "term_idx", "df")
 
 
 def transform_counts(docs: DataFrame, model: DataFrame, stop_words: list[str],

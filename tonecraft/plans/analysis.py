@@ -30,6 +30,8 @@ from tonecraft.session import checkpoint_root, new_work_path
 from tonecraft.sources.models_io import load_term_model, save_term_model
 
 ID = "submit_id"
+# Change of a score from which it counts as moved.
+LEAST_GAIN = 1e-9
 
 
 @dataclass
@@ -108,9 +110,9 @@ def analyze(docs: DataFrame, m: Models) -> DataFrame:
         F.when(ok, F.lit("ok")).otherwise(F.lit("no_features")).alias("status"))
 
 
-def analyze_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def analyze_submissions(spark: SparkSession, folder: str, m: Models | None = None) -> DataFrame:
     """Analyze every admitted submission; write and return the analysis table."""
-    m = load_models(spark, folder)
+    m = m or load_models(spark, folder)
     path = new_work_path(spark, "analyses")
     analyze(admitted(spark, folder), m).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -176,6 +178,29 @@ def rewrite_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten(located, analyses).select("move_id", ID, "bucket", "text")
 
 
+def evaluate_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """How far rewriting moves the score, by the number of buckets from the home bucket.
+
+    Every analyzed submission is rewritten for each of its buckets and scored again
+    with the same models.  Returns (steps, n, mean_before, mean_after,
+    share_toward); the scores of all rewritten texts are kept as a table.
+    """
+    m = load_models(spark, folder)
+    analyses = analyze_submissions(spark, folder, m).filter(F.col("status") == "ok")
+    buckets = F.explode(F.sequence(F.lit(0), F.size("edges") - 1))
+    texts = rewritten(analyses.select(ID, "home", F.col("score").alias("before"), buckets.alias("bucket")), analyses)
+    path = new_work_path(spark, "rewritten-texts")
+    texts.select(F.concat_ws(":", ID, "bucket").alias(ID), (F.col("bucket") - F.col("home")).alias("steps"),
+                 "before", "text").write.parquet(path)
+    docs = spark.read.parquet(path)
+    saved = new_work_path(spark, "rewritten-scores")
+    docs.drop("text").join(scores(docs.select(ID, "text"), m).select(ID, F.col("score").alias("after")), ID).write.parquet(saved)
+    gain = (F.col("after") - F.col("before")) * F.signum("steps")
+    return spark.read.parquet(saved).groupBy("steps").agg(
+        F.count("*").alias("n"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+        F.avg(F.when(F.col("steps") != 0, (gain > LEAST_GAIN).cast("double"))).alias("share_toward"))
+
+
 def with_previous_bucket(located: DataFrame, start: str = "home") -> DataFrame:
     """Add ``moved``: bucket change from the previous move of the submission.
 

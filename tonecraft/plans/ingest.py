@@ -1,7 +1,8 @@
 """Ingest jobs: parse raw dumps, audit them, write and reread chunk files.
 
-Parsing is map-only.  Rejected records are written to a quarantine table
-and counted per file instead of failing the load.  Output folders are new
+Raw records are parsed once, in a map-only pass that writes accepted and rejected
+ones to folders of their own.  Rejected records are counted per file instead of
+failing the load.  Output folders are new
 paths under the session's checkpoint folder.
 """
 
@@ -9,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tonecraft import tables
 from tonecraft.functions.text import strip_html
@@ -26,41 +28,46 @@ from tonecraft.operators.cleaning import CleanerFlags, clean_text
 MARKUP_ONLY = CleanerFlags(stop=False, punct=False, num=False, html=True, spell=False, lower=False)
 
 
-def ingest_blocks(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Parse blocks, write the quarantine and its counts per file, print the total."""
-    accepted, rejected = B.parse_review_blocks(raw)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    saved = raw.sparkSession.read.parquet(quarantine_path)
-    B.rejected_per_file(saved).write.mode("overwrite").parquet(f"{quarantine_path}-per-file")
-    print(f"rejected blocks: {saved.count()}")
-    return accepted
+def _ingest(parsed: DataFrame, path: str, what: str) -> DataFrame:
+    """Write parsed records in one pass, rejected ones apart from the rest, and read them back.
 
+    The rejected ones are counted while they are written, and per file from their
+    own folder.
+    """
+    seen, rejected = Observation(), F.col("reason").isNotNull()
+    (parsed.observe(seen, F.count_if(rejected).alias("rejected")).withColumn("accepted", ~rejected)
+     .write.partitionBy("accepted").parquet(path))
+    saved = parsed.sparkSession.read.schema(StructType([*parsed.schema, StructField("accepted", BooleanType())])).parquet(path)
+    B.rejected_per_file(saved.filter(~F.col("accepted"))).write.parquet(f"{path}-rejected-per-file")
+    print(f"rejected {what}: {seen.get['rejected']}")
+    return saved
+
+
+def ingest_blocks(raw: DataFrame, path: str) -> DataFrame:
+    """Parse blocks once and save them under ``path``; (block_id, file_name, score, text) of the accepted ones."""
+    return _ingest(B.parsed_blocks(raw), path, "blocks").filter("accepted").select("block_id", "file_name", "score", "text")
 
-def ingest_lines(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Parse polarity lines, write the quarantine and its counts per file, print the total."""
-    accepted, rejected = P.parse_polarity_lines(raw)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    saved = raw.sparkSession.read.parquet(quarantine_path)
-    B.rejected_per_file(saved).write.mode("overwrite").parquet(f"{quarantine_path}-per-file")
-    print(f"rejected lines: {saved.count()}")
-    return accepted
+
+def ingest_lines(raw: DataFrame, path: str) -> DataFrame:
+    """Parse polarity lines once and save them under ``path``; (line_id, file_name, line_no, score, text) of the accepted ones."""
+    return _ingest(P.parsed_lines(raw), path, "lines").filter("accepted").select("line_id", "file_name", "line_no", "score", "text")
 
 
 def read_review_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """(block_id, file_name, score, text) for every well-formed block."""
     raw = tables.load(spark, folder, "review_blocks")
-    return ingest_blocks(raw, new_work_path(spark, "blocks-quarantine"))
+    return ingest_blocks(raw, new_work_path(spark, "parsed-blocks"))
 
 
 def read_polarity_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, file_name, line_no, score, text) for every accepted line."""
     raw = tables.load(spark, folder, "polarity_lines")
-    return ingest_lines(raw, new_work_path(spark, "lines-quarantine"))
+    return ingest_lines(raw, new_work_path(spark, "parsed-lines"))
 
 
 def audit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per input file: rows, declared records, scores, texts, accepted."""
-    out = (B.audit_blocks(tables.load(spark, folder, "review_blocks"))
+    out = (B.audit_blocks(B.parsed_blocks(tables.load(spark, folder, "review_blocks")))
            .unionByName(P.audit_lines(tables.load(spark, folder, "polarity_lines"))))
     return out.withColumn(
         "consistent",
@@ -87,25 +94,25 @@ def convert_corpus(spark: SparkSession, folder: str, step_size: int = C.DEFAULT_
                    clean: Callable[[Column], Column] = strip_html) -> DataFrame:
     """Raw dump -> parsed reviews, cleaned (by default of markup) -> CSV chunks.
 
-    Rejected blocks go to quarantine.  The audit of every input file is written
-    as a table and its totals are printed; the chunks are read back as the result.
+    The dump is read and parsed once.  Rejected blocks are kept apart.  The audit of
+    every input file is written as a table and its totals are printed; the chunks
+    are read back as the result.
     """
-    raw = tables.load(spark, folder, "review_blocks")
+    parsed = _ingest(B.parsed_blocks(tables.load(spark, folder, "review_blocks")), new_work_path(spark, "parsed-blocks"), "blocks")
     path = new_work_path(spark, "audit")
-    B.audit_blocks(raw).write.parquet(path)
+    B.audit_blocks(parsed).write.parquet(path)
     numbers = ["n_rows", "n_declared", "n_scores", "n_texts", "n_accepted"]
     totals = spark.read.parquet(path).agg(*[F.sum(n).alias(n) for n in numbers]).first()
     print(f"audit of all files: {totals.asDict()}")
-    accepted = ingest_blocks(raw, new_work_path(spark, "blocks-quarantine"))
     out = new_work_path(spark, "corpus") + "/csv"
-    C.write_review_chunks(accepted.select("score", clean(F.col("text")).alias("text")), out, step_size)
+    C.write_review_chunks(parsed.filter("accepted").select("score", clean(F.col("text")).alias("text")), out, step_size)
     return C.read_reviews(spark, out)
 
 
 def convert_polarity_corpus(spark: SparkSession, folder: str, flags: CleanerFlags = MARKUP_ONLY,
                             step_size: int = C.DEFAULT_STEP_SIZE) -> DataFrame:
     """Raw polarity files -> parsed and cleaned lines -> CSV chunks, separate for each file."""
-    lines = ingest_lines(tables.load(spark, folder, "polarity_lines"), new_work_path(spark, "lines-quarantine"))
+    lines = ingest_lines(tables.load(spark, folder, "polarity_lines"), new_work_path(spark, "parsed-lines"))
     stop = common.stop_words(spark, folder, "cleaner") if flags.stop else []
     dictionary = tables.load(spark, folder, "spell_words") if flags.spell else None
     cleaned = clean_text(lines.select("line_id", "file_name", "score", "text"), stop, dictionary, flags, "line_id")

@@ -118,7 +118,7 @@ def evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     from tonecraft.plans.ingest import ingest_lines
     checkpoint_root(spark)
     lines = ingest_lines(tables.load(spark, folder, "polarity_lines"),
-                         new_work_path(spark, "lines-quarantine")).checkpoint(eager=True)
+                         new_work_path(spark, "parsed-lines")).checkpoint(eager=True)
     docs = lines.select("line_id", "text")
     scored = ensemble_scores(docs, common.lexicon(spark, folder),
                              common.vectorizer_stop_words(spark, folder),
@@ -159,7 +159,7 @@ def read_features(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def _with_features(docs: DataFrame, model: DataFrame, stop: list[str], path: str, id_col: str) -> DataFrame:
+def with_features(docs: DataFrame, model: DataFrame, stop: list[str], path: str, id_col: str) -> DataFrame:
     """All columns of ``docs`` but the text, and its features, written to ``path`` once.
 
     The table cuts the lineage: an optimizer's passes and the scoring read it
@@ -185,7 +185,7 @@ def save_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75)
     root = new_work_path(spark, "sentiment-model")
     train = split.filter(F.col("part") == "train")
     save_term_model(terms.fit_tfidf(train, common.lexicon(spark, folder), stop, "line_id"), f"{root}/terms")
-    labelled = _with_features(
+    labelled = with_features(
         split.select("line_id", "part", "score", (F.col("score") == 1).cast("double").alias("label"), "text"),
         load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "line_id")
     fitted = LogisticRegression(maxIter=100, regParam=0.01).fit(labelled.filter(F.col("part") == "train"))
@@ -193,7 +193,7 @@ def save_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75)
     return root, labelled
 
 
-def _classified(features: DataFrame, root: str) -> DataFrame:
+def classified(features: DataFrame, root: str) -> DataFrame:
     """Add p, the probability of a positive text, under the classifier saved in ``root``."""
     scored = LogisticRegressionModel.load(f"{root}/classifier").transform(features)
     return scored.withColumn("p", vector_to_array("probability")[1])
@@ -202,7 +202,7 @@ def _classified(features: DataFrame, root: str) -> DataFrame:
 def train_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75) -> DataFrame:
     """(line_id, p, score) of the held-out polarity lines; prints their accuracy."""
     root, labelled = save_sentiment_model(spark, folder, ratio)
-    out = _classified(labelled.filter(F.col("part") == "test"), root).select(
+    out = classified(labelled.filter(F.col("part") == "test"), root).select(
         "line_id", "p", "score", C.model_confidence(F.col("p")).alias("pred_score"))
     acc = out.agg(F.avg((F.signum("pred_score") == F.col("score")).cast("double"))).first()[0]
     print(f"test accuracy: {acc}")
@@ -215,9 +215,9 @@ def saved_model_scores(docs: DataFrame, root: str, stop: list[str], id_col: str
     The result can stand in for ``model_scores`` as the ensemble's model part.
     """
     spark = docs.sparkSession
-    features = _with_features(docs.select(id_col, "text"), load_term_model(spark, f"{root}/terms"), stop,
+    features = with_features(docs.select(id_col, "text"), load_term_model(spark, f"{root}/terms"), stop,
                               new_work_path(spark, "model-features"), id_col)
-    return _classified(features, root).select(id_col, "p", C.model_confidence(F.col("p")).alias("score"))
+    return classified(features, root).select(id_col, "p", C.model_confidence(F.col("p")).alias("score"))
 
 
 def score_model_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

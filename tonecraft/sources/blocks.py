@@ -41,26 +41,30 @@ def _parts(blocks: DataFrame) -> DataFrame:
             .withColumn("text_ok", F.col("has_text_line") & F.col("text_ended")))
 
 
-def parse_review_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split blocks into accepted rows and a quarantine of rejected ones.
+def parsed_blocks(blocks: DataFrame) -> DataFrame:
+    """Every block with what was found in it: score and text if it is accepted, else the reason why not.
 
     A block is accepted with a ``review/score: D.D`` line (trailing spaces
     allowed) and a ``review/text: `` line ended by a line feed; the first
     line of a repeated key counts.  The score is the digit before the dot and
     the text the rest of the text line, kept exactly.
     """
-    parts = _parts(blocks)
-    accepted = (parts.filter(F.col("score_ok") & F.col("text_ok"))
-                .select("block_id", "file_name",
-                        F.substring("score_value", 1, 1).cast("int").alias("score"),
-                        F.col("text_value").alias("text")))
     reason = (F.when(~F.col("has_score_line"), F.lit("no_score_line"))
               .when(~F.col("score_ok"), F.lit("bad_score"))
               .when(~F.col("has_text_line"), F.lit("no_text_line"))
-              .otherwise(F.lit("truncated_text")))
-    rejected = (parts.filter(~(F.col("score_ok") & F.col("text_ok")))
-                .select("block_id", "file_name", reason.alias("reason")))
-    return accepted, rejected
+              .when(~F.col("text_ok"), F.lit("truncated_text")))
+    accepted = F.col("score_ok") & F.col("text_ok")
+    return _parts(blocks).select(
+        "block_id", "file_name", "declared", "score_ok", "text_ok", reason.alias("reason"),
+        F.when(accepted, F.substring("score_value", 1, 1).cast("int")).alias("score"),
+        F.when(accepted, F.col("text_value")).alias("text"))
+
+
+def parse_review_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows (block_id, file_name, score, text), and the rejected ones with the reason."""
+    parsed = parsed_blocks(blocks)
+    return (parsed.filter("reason IS NULL").select("block_id", "file_name", "score", "text"),
+            parsed.filter("reason IS NOT NULL").select("block_id", "file_name", "reason"))
 
 
 def rejected_per_file(rejected: DataFrame) -> DataFrame:
@@ -68,13 +72,12 @@ def rejected_per_file(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rejected"))
 
 
-def audit_blocks(blocks: DataFrame) -> DataFrame:
-    """Per file: rows, declared records, valid scores, valid texts, accepted."""
-    parts = _parts(blocks)
-    return (parts.groupBy("file_name").agg(
+def audit_blocks(parsed: DataFrame) -> DataFrame:
+    """Per file of ``parsed_blocks``: rows, declared records, valid scores, valid texts, accepted."""
+    return (parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("declared").alias("n_declared"),
         F.count_if("score_ok").alias("n_scores"),
         F.count_if("text_ok").alias("n_texts"),
-        F.count_if(F.col("score_ok") & F.col("text_ok")).alias("n_accepted"))
+        F.count_if(F.col("reason").isNull()).alias("n_accepted"))
         .select(F.lit("blocks").alias("source"), "*"))

@@ -27,21 +27,26 @@ def _accepted(body: Column) -> Column:
             & (label.startswith("pos") | label.startswith("neg")))
 
 
-def parse_polarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into accepted (score -1/+1, text) rows and rejected ones."""
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its score -1/+1 and text if it is accepted, else with the line and the reason why not."""
     body = _body(lines).withColumn("_ok", _accepted(F.col("_body")))
     label = F.regexp_extract("_body", _LINE, 2)
-    accepted = (body.filter("_ok").select(
-        "line_id", "file_name", "line_no",
-        F.when(label.startswith("pos"), F.lit(1)).otherwise(F.lit(-1)).alias("score"),
-        F.replace(F.regexp_extract("_body", _LINE, 1), F.lit('""'), F.lit('"')).alias("text")))
-    reason = (F.when(F.col("_body") == "", F.lit("empty"))
+    reason = (F.when(F.col("_ok"), F.lit(None).cast("string"))
+              .when(F.col("_body") == "", F.lit("empty"))
               .when(~F.col("_body").startswith('"'), F.lit("unquoted"))
               .when(~F.col("_body").contains('",'), F.lit("no_label"))
               .otherwise(F.lit("bad_label_or_short_text")))
-    rejected = body.filter(~F.col("_ok")).select("line_id", "file_name", "line_no", "line",
-                                                  reason.alias("reason"))
-    return accepted, rejected
+    return body.select(
+        "line_id", "file_name", "line_no", F.when(~F.col("_ok"), F.col("line")).alias("line"), reason.alias("reason"),
+        F.when(F.col("_ok"), F.when(label.startswith("pos"), F.lit(1)).otherwise(F.lit(-1))).alias("score"),
+        F.when(F.col("_ok"), F.replace(F.regexp_extract("_body", _LINE, 1), F.lit('""'), F.lit('"'))).alias("text"))
+
+
+def parse_polarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split lines into accepted (score -1/+1, text) rows and rejected ones."""
+    parsed = parsed_lines(lines)
+    return (parsed.filter("reason IS NULL").select("line_id", "file_name", "line_no", "score", "text"),
+            parsed.filter("reason IS NOT NULL").select("line_id", "file_name", "line_no", "line", "reason"))
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
