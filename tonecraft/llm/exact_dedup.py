@@ -88,8 +88,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """
     rows = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"),
                                    F.monotonically_increasing_id().alias("row")), "digests")
-    groups = rows.groupBy(F.col("text_sha256").alias("digest")).agg(
-        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    # Written before it meets the index: the optimizer would else move the
+    # anti-join below the grouping, where copies are still rows of their own.
+    groups = materialize(rows.groupBy(F.col("text_sha256").alias("digest")).agg(
+        F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")), "digest-groups")
     index.open(docs.schema["doc_id"].dataType.simpleString())
     try:
         new = materialize(index.unseen(groups).select(
