@@ -1,12 +1,16 @@
+import itertools
 import math
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tonecraft.operators import evaluation as E
 from tonecraft.operators import sentiment as C
 from tonecraft.operators import terms
-from tonecraft.operators.spelling import correct_words, osa_distance_py
+from tonecraft.operators import vectors as V
+from tonecraft.operators.spelling import correct_words, near_distance
 from tonecraft.operators.vectors import analogy_top_k, embed_reviews
 
 
@@ -103,10 +107,27 @@ def test_metrics_on_empty_input(spark):
     assert [r.n for r in E.confusion_matrix(E.confusion_counts(scored)).collect()] == [0, 0, 0, 0]
 
 
-def test_osa_distance():
-    assert osa_distance_py("form", "from") == 1
-    assert osa_distance_py("abc", "abc") == 0
-    assert osa_distance_py("kitten", "sitting") == 3
+def edit_distance(a, b):
+    """Edits that turn a into b, a swap of neighbours counted as 1, by the usual table."""
+    d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+    return d[len(a), len(b)]
+
+
+def test_near_distance_equals_the_full_table(spark):
+    strings = ["".join(p) for n in range(5) for p in itertools.product("abc", repeat=n)]
+    longer = ["".join(p) for p in itertools.product("ab", repeat=6)] + ["form", "from", "r\u00e9sum\u00e9", "r\u00e9sm\u00fa\u00e9"]
+    pairs = [*itertools.product(strings, strings), *itertools.product(longer, longer)]
+    table = spark.createDataFrame(pd.DataFrame(pairs, columns=["a", "b"]))
+    found = table.select("a", "b", near_distance(F.col("a"), F.col("b")).alias("d")).collect()
+    assert len(found) == len(pairs)
+    for r in found:
+        right = edit_distance(r.a, r.b)
+        assert r.d == (right if right <= 2 else None), (r.a, r.b)
 
 
 def test_correct_words(spark):
@@ -132,14 +153,18 @@ def brute_force_analogy(vectors, query, toward, away, k=10):
     return [w for _, w in sorted(scores)[:k]]
 
 
-def test_analogy_matches_brute_force(spark):
+@pytest.mark.parametrize(("query_block", "word_block"), [(20_000, 10_000), (1, 7)])
+def test_analogy_matches_brute_force(spark, monkeypatch, query_block, word_block):
+    monkeypatch.setattr(V, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(V, "SCORED_WORDS", word_block)
     rng = np.random.default_rng(7)
     words = ["terrible", "excellent", "good", "Good", "bad", "zero"] + [f"w{i}" for i in range(40)]
     vectors = {w: rng.normal(size=300).astype(np.float32).tolist() for w in words}
     vectors["zero"] = [0.0] * 300
     table = spark.createDataFrame(list(vectors.items()), "word string, vector array<float>")
-    queries = spark.createDataFrame([("good",), ("Good",), ("bad",)], "word string")
+    queries = spark.createDataFrame([("good",), ("Good",), ("bad",), ("unknown",)], "word string")
     got = analogy_top_k(queries, table).collect()
+    assert len(got) == 60 and not analogy_top_k(queries, table.filter("word != 'excellent'")).collect()
     f32 = {w: np.asarray(v, dtype=np.float32) for w, v in vectors.items()}
     for q in ("good", "Good", "bad"):
         for d, a, b in (("pos", "excellent", "terrible"), ("neg", "terrible", "excellent")):

@@ -16,38 +16,38 @@ plus two cannot have a neighbour and skip the join.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType
 
 from tonecraft.operators.lookup import broadcast_if_small
 
 MAX_DISTANCE = 2
 
 
-def osa_distance_py(a: str, b: str) -> int:
-    """Optimal string alignment distance over code points."""
-    la, lb = len(a), len(b)
-    prev2 = None
-    prev = list(range(lb + 1))
-    for i in range(1, la + 1):
-        cur = [i] + [0] * lb
-        for j in range(1, lb + 1):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-            if (prev2 is not None and i > 1 and j > 1 and a[i - 1] == b[j - 2]
-                    and a[i - 2] == b[j - 1]):
-                cur[j] = min(cur[j], prev2[j - 2] + 1)
-        prev2, prev = prev, cur
-    return prev[lb]
+def _after_swap(a: Column, b: Column) -> tuple[Column, Column, Column]:
+    """Whether ``a`` and ``b`` first differ by a swap of neighbours, and what follows those two characters."""
+    alike = F.size(F.filter(F.sequence(F.lit(0), F.char_length(a)), lambda i: F.left(a, i) == F.left(b, i)))
+    pair = lambda text: F.substring(text, alike, F.lit(2))
+    swapped = (F.char_length(pair(a)) == 2) & (F.reverse(pair(a)) == pair(b))
+    return swapped, F.substring(a, alike + 2, F.char_length(a)), F.substring(b, alike + 2, F.char_length(b))
 
 
-@pandas_udf(IntegerType())
-def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Vectorized wrapper: one Arrow batch of candidate pairs at a time."""
-    return pd.Series([osa_distance_py(x, y) for x, y in zip(a, b)], dtype="int32")
+def near_distance(a: Column, b: Column) -> Column:
+    """The edit distance of two strings if it is at most 2, else null.
+
+    The built-in distance counts a swap of neighbours as 2.  Where a swap saves
+    an edit, it is either the first or the last of the edits, so looking at the
+    first difference from either end finds it.
+    """
+    plain = F.levenshtein(a, b, 2 * MAX_DISTANCE)
+    swapped, rest_a, rest_b = _after_swap(a, b)
+    again, end_a, end_b = _after_swap(rest_a, rest_b)
+    last, start_a, start_b = _after_swap(F.reverse(a), F.reverse(b))
+    return (F.when(plain.isin(0, 1), plain)
+            .when((plain == 2) & swapped & (rest_a == rest_b), 1)
+            .when(plain == 2, 2)
+            .when((plain > 2) & swapped & ((F.levenshtein(rest_a, rest_b) == 1) | (again & (end_a == end_b))), 2)
+            .when((plain > 2) & last & (F.levenshtein(start_a, start_b) == 1), 2))
 
 
 def with_deletion_variants(df: DataFrame, word_col: str, out_col: str = "variant") -> DataFrame:
@@ -75,11 +75,7 @@ def correct_words(words: DataFrame, dictionary: DataFrame, word_col: str = "toke
     pairs = (with_deletion_variants(lowers, "_l")
              .join(dict_variants, "variant")
              .select("_l", "cand", "freq").distinct())
-    # A swap of neighbours counts 1 here and 2 in the built-in distance, which
-    # drops most pairs before the exact one runs in Python.
-    near = pairs.filter(F.levenshtein("_l", "cand", 2 * MAX_DISTANCE) >= 0)
-    scored = (near.withColumn("dist", osa_distance("_l", "cand"))
-              .filter(F.col("dist") <= MAX_DISTANCE))
+    scored = pairs.withColumn("dist", near_distance(F.col("_l"), F.col("cand"))).filter("dist is not null")
     best = scored.groupBy("_l").agg(
         F.min_by("cand", F.struct("dist", (-F.col("freq")).alias("nf"), "cand")).alias("_best"))
     return (distinct.join(best, "_l", "left")

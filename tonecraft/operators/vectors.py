@@ -6,10 +6,10 @@
   product, so neither the vocabulary nor the vectors pass through the driver.
 * ``fold_in_words`` gives new words vectors and leaves the others alone.
 * ``analogy_top_k`` scores every vocabulary word against each query word
-  with 3CosMul (Levy and Goldberg 2014).  The vocabulary stays partitioned:
-  each task multiplies its block of unit vectors with the (size-checked,
-  broadcast) query block in NumPy and emits only a local top-k per query and
-  direction, so no pair of words is ever materialized as a row.
+  with 3CosMul (Levy and Goldberg 2014).  Queries and vocabulary are dealt into
+  blocks, and each task multiplies one block of either in NumPy.  It emits only
+  a local top-k per query and direction, so no pair of words is ever
+  materialized as a row, and only the two anchors pass through the driver.
 """
 
 from __future__ import annotations
@@ -41,11 +41,14 @@ NEG_ANCHOR = "terrible"
 POS_ANCHOR = "excellent"
 ANALOGY_EPSILON = 0.000001
 NEIGHBORS = 10
-# Query words sent to every task at once; larger query sets run in blocks.
+# Query words, and words of the vocabulary, that one task scores with each other.
 QUERY_BLOCK = 20_000
+SCORED_WORDS = 10_000
 # Query words scored at a time within a task, which bounds its score matrix.
 QUERY_TILE = 256
 SCORE_DIGITS = 9
+NEIGHBOR_SCHEMA = pa.schema([("word", pa.string()), ("direction", pa.string()), ("neighbor", pa.string()),
+                             ("score", pa.float64())])
 
 
 def corpus_words(docs: DataFrame, id_col: str = "review_id") -> DataFrame:
@@ -164,8 +167,12 @@ def unknown_words(docs: DataFrame, vectors: DataFrame, id_col: str = "review_id"
     return counted.join(vectors.select("word"), "word", "left_anti")
 
 
-def _unit_rows(vecs: list) -> np.ndarray:
-    m = np.array([np.asarray(v, dtype=np.float64) for v in vecs]) if vecs else np.zeros((0, DIMENSIONS))
+def _unit_rows(table: pa.Table) -> np.ndarray:
+    """The vectors of a table's rows, each of length 1 (all-zero ones stay)."""
+    if not len(table):
+        return np.zeros((0, DIMENSIONS))
+    vectors = table.column("vector").combine_chunks()
+    m = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(table), -1).astype(np.float64)
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
 
@@ -190,66 +197,70 @@ def _merge_best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
     return rows.iloc[order].groupby(["word", "direction"], sort=False).head(k)
 
 
+def _score_blocks(queries: pa.Table, words: pa.Table, anchors: pa.Table, k: int) -> pa.Table:
+    """The k best neighbours, among one block of words, of each word of one block of queries.
+
+    The first row of ``anchors`` is the negative one.
+    """
+    asked = queries.column("word").to_numpy()
+    names = words.column("word").to_numpy()
+    query_units, units = _unit_rows(queries), _unit_rows(words)
+    h_neg, h_pos = (1.0 + _unit_rows(anchors) @ units.T) / 2.0
+    anchor = np.isin(names, anchors.column("word").to_numpy())
+    own = pc.index_in(words.column("word"), queries.column("word").combine_chunks()).fill_null(-1).to_numpy()
+    best = [pd.DataFrame({"word": [], "direction": [], "neighbor": [], "score": []})]
+    for at in range(0, len(asked), QUERY_TILE):
+        tile = asked[at:at + QUERY_TILE]
+        h_query = (1.0 + query_units[at:at + QUERY_TILE] @ units.T) / 2.0
+        itself = np.flatnonzero((own >= at) & (own < at + QUERY_TILE))
+        for direction, toward, away in (("pos", h_pos, h_neg), ("neg", h_neg, h_pos)):
+            scores = h_query * (toward / (away + ANALOGY_EPSILON))
+            scores[:, anchor] = -np.inf
+            scores[own[itself] - at, itself] = -np.inf
+            i, j = _best_rows(scores, k)
+            found = pd.DataFrame({"word": tile[i], "direction": direction, "neighbor": names[j], "score": scores[i, j]})
+            best.append(_merge_best([found], k))
+    return pa.Table.from_pandas(pd.concat(best[1:] or best), NEIGHBOR_SCHEMA, preserve_index=False)
+
+
 def analogy_top_k(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS,
                   neg_anchor: str = NEG_ANCHOR, pos_anchor: str = POS_ANCHOR) -> DataFrame:
     """(word, direction, rank, neighbor, score) for each query word.
 
-    ``queries`` holds a ``word`` column of words present in ``vectors``.
+    ``queries`` holds a ``word`` column; words without a vector have no rows.
     Direction ``pos`` moves toward the positive anchor and away from the
     negative one, ``neg`` the other way.  With h(x, y) = (1 + cos) / 2 and
     cos 0 for an all-zero vector, a candidate w scores
     h(w, f) * h(w, a) / (h(w, b) + 1e-6); f and both anchors never rank.
-    Ties go to the alphabetically first neighbour.
+    Ties go to the alphabetically first neighbour.  Without vectors for both
+    anchors there are no rows.
     """
-    spark = vectors.sparkSession
-    anchors = {r.word: r.vector for r in
-               vectors.filter(F.col("word").isin(neg_anchor, pos_anchor)).collect()}
-    out_schema = "word string, direction string, neighbor string, score double"
-    if neg_anchor not in anchors or pos_anchor not in anchors:
-        return spark.createDataFrame([], out_schema + ", rank int").select(
-            "word", "direction", "rank", "neighbor", "score")
-    anchor_units = _unit_rows([anchors[neg_anchor], anchors[pos_anchor]])
-    query_vecs = queries.select("word").distinct().join(vectors, "word")
-    n_queries = query_vecs.count()
-    results = None
-    for start in range(0, max(n_queries, 1), QUERY_BLOCK):
-        block = (query_vecs.orderBy("word").offset(start).limit(QUERY_BLOCK).collect()
-                 if n_queries > QUERY_BLOCK else query_vecs.collect())
-        if not block:
-            break
-        q_words = np.array([r.word for r in block], dtype=object)
-        shared = spark.sparkContext.broadcast(
-            (q_words, _unit_rows([r.vector for r in block]), anchor_units))
-
-        def score_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            qw, qu, au = shared.value
-            best: list[pd.DataFrame] = []
-            for pdf in batches:
-                words = pdf["word"].to_numpy(dtype=object)
-                units = _unit_rows(list(pdf["vector"]))
-                h_neg, h_pos = (1.0 + au @ units.T) / 2.0
-                excluded = np.isin(words, [neg_anchor, pos_anchor])
-                for at in range(0, len(qw), QUERY_TILE):
-                    tile = qw[at:at + QUERY_TILE]
-                    h_q = (1.0 + qu[at:at + QUERY_TILE] @ units.T) / 2.0
-                    barred = excluded[None, :] | (words[None, :] == tile[:, None])
-                    for direction, toward, away in (("pos", h_pos, h_neg), ("neg", h_neg, h_pos)):
-                        scores = np.where(barred, -np.inf, h_q * (toward / (away + ANALOGY_EPSILON)))
-                        i, j = _best_rows(scores, k)
-                        best.append(pd.DataFrame({"word": tile[i], "direction": direction, "neighbor": words[j],
-                                                  "score": scores[i, j]}))
-                best = [_merge_best(best, k)] if best else []
-            yield from best
-
-        part = vectors.select("word", "vector").mapInPandas(score_block, out_schema)
-        results = part if results is None else results.unionByName(part)
-        if n_queries <= QUERY_BLOCK:
-            break
-    if results is None:
-        return spark.createDataFrame([], out_schema + ", rank int").select(
-            "word", "direction", "rank", "neighbor", "score")
+    vectors = vectors.select("word", "vector")
+    anchors = vectors.filter(F.col("word").isin(neg_anchor, pos_anchor)).dropDuplicates(["word"]).toArrow()
+    anchors = anchors.take(pc.sort_indices(pc.not_equal(anchors.column("word"), neg_anchor).cast(pa.int8())))
+    asked = queries.select("word").distinct().join(vectors, "word")
+    if len(anchors) < 2:
+        asked = asked.limit(0)
+    word_blocks = max(1, -(-vectors.count() // SCORED_WORDS))
+    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        # Both sides come from one table; the aliases tell their columns apart.
+        return rows.select(F.col("word").alias("word"), F.col("vector").alias("vector"),
+                           F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    def score(some_queries: pa.Table, some_words: pa.Table) -> pa.Table:
+        if not len(some_queries) or not len(some_words):
+            return NEIGHBOR_SCHEMA.empty_table()
+        return _score_blocks(some_queries, some_words, anchors, k)
+
+    pair = ["query_block", "word_block"]
+    found = (dealt(asked, "query_block", query_blocks, "word_block", word_blocks).groupBy(*pair)
+             .cogroup(dealt(vectors, "word_block", word_blocks, "query_block", query_blocks).groupBy(*pair))
+             .applyInArrow(score, "word string, direction string, neighbor string, score double"))
     order = Window.partitionBy("word", "direction").orderBy(
         F.round("score", SCORE_DIGITS).desc(), F.col("neighbor"))
-    return (results.withColumn("rank", F.row_number().over(order).cast("int"))
+    return (found.withColumn("rank", F.row_number().over(order).cast("int"))
             .filter(F.col("rank") <= k)
             .select("word", "direction", "rank", "neighbor", "score"))
