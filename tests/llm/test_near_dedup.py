@@ -55,6 +55,25 @@ def test_classes_and_links_equal_all_pairs(spark, monkeypatch, texts):
     assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == all_pairs(docs)
 
 
+def test_chains_are_compared_by_band(spark, monkeypatch):
+    """A long chain of texts, each half like the next, with some close copies, in blocks of two texts."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 2)
+    monkeypatch.setattr(near_dedup, "choose_bands", lambda: (20, 2))
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(6000)]
+    docs = [(i, " ".join(words[i * 30:i * 30 + 120])) for i in range(120)]
+    for i in range(120, 132):
+        own = words[:120]
+        own[rng.randrange(120)] = f"v{i}"
+        docs.append((i, " ".join(own)))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    dealt, deal = [], near_dedup._deal
+    monkeypatch.setattr(near_dedup, "_deal", lambda members: dealt.append(deal(members)) or dealt[0])
+    found = near_dedup.find_near_duplicates(table).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == all_pairs(docs)
+    assert dealt[0].filter("at is not null").count()
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = [(i, t, "x", 1) for i, t in sample_rows()] + [(None, "lone words here", None, None)]
     table = spark.createDataFrame(docs, "doc_id long, text string, class_id string, grams int")

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tonecraft.llm.tables import materialize
 
-MOST_ROUNDS = 60
-
 
 def _relink(links: DataFrame, upward: bool) -> DataFrame:
     """Link the neighbours above (or at most as large as) each node to the smallest node near it."""
@@ -43,11 +41,10 @@ def components(links: DataFrame) -> DataFrame:
     now = materialize(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
                       .filter("low < high").distinct(), "links")
     state = None
-    for _ in range(MOST_ROUNDS):
+    while True:
         summary = now.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
         if summary == state or not summary[0]:
             return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 now.select("low", "low").distinct())
         state = summary
         now = _relink(_relink(now, upward=True), upward=False)
-    raise RuntimeError(f"links did not settle in {MOST_ROUNDS} rounds")

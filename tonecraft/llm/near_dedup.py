@@ -9,6 +9,11 @@
 3. Linked representatives form candidate groups.  Within a group the full
    5-gram sets of all members are compared, in blocks of bounded size that
    different tasks take, so neither a task nor the driver holds a whole group.
+   A group of several blocks may instead be compared band by band: only
+   members that share a band meet, and each two of them are linked only in the
+   first band that they share.  Whichever way sends fewer copies of texts is
+   taken, so a long chain of half-similar texts costs what its candidate pairs
+   cost, and a crowd of close copies is not compared again for each band.
    A task returns the number of links of each member and, in place of all
    pairs, links that keep connected what is connected.
 4. Those links give the classes: texts joined by a chain of similar texts.
@@ -143,6 +148,8 @@ def _smallest_connected(linked: np.ndarray) -> np.ndarray:
 def compare_block(members: pa.Table) -> pa.Table:
     """Compare the gram sets of one block, or of two blocks with each other.
 
+    Members that meet because of band number ``at`` are linked only if they
+    share no band before it; ``at`` is null where whole groups are compared.
     Returns node, near (the smallest node of the block connected with it) and
     links (texts that are similar to it, copies counted each).
     """
@@ -154,6 +161,11 @@ def compare_block(members: pa.Table) -> pa.Table:
     common = _overlaps(values, np.repeat(np.arange(len(sizes)), sizes.astype(np.int64)), len(sizes))
     linked = common >= np.float32(SIMILARITY - 1e-6) * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(linked, False)
+    at = members.column("at")[0].as_py()
+    if at:
+        bands = members.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+        for band in bands[:, :at].T:
+            linked &= band[:, None] != band[None, :]
     side = members.column("block").to_numpy()
     if members.column("i")[0].as_py() != members.column("j")[0].as_py():
         linked &= side[:, None] != side[None, :]
@@ -169,6 +181,37 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     return components(bands.join(shared, "band").select("least", "node").filter("least < node"))
 
 
+def _block_counts(members: DataFrame, *key: str) -> DataFrame:
+    """Into how many blocks the members of each ``key`` are dealt, and how many copies of texts that sends."""
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_grams") / BLOCK_GRAMS)).cast("int")
+    return members.groupBy(*key).agg(F.count("*").alias("n"), blocks.alias("blocks")).withColumn(
+        "sent", F.col("n") * F.col("blocks"))
+
+
+def _deal(members: DataFrame) -> DataFrame:
+    """The members of candidate groups, once for each task that compares them.
+
+    Rows with equal bucket, at, i and j go to one task.
+    """
+    groups = materialize(_block_counts(members, "component"), "group-sizes")
+    banded = members.join(groups.filter("blocks > 1").select("component"), "component", "left_semi").select(
+        "*", F.posexplode("bands").alias("at", "bucket"))
+    buckets = materialize(_block_counts(banded, "component", "bucket").filter("n > 1"), "bucket-sizes")
+    by_band = materialize(
+        buckets.groupBy("component").agg(F.sum("sent").alias("sent_by_band")).join(groups, "component")
+        .filter("sent_by_band < sent").select("component"), "groups-by-band")
+
+    whole = members.join(by_band, "component", "left_anti").join(groups, "component").select(
+        F.col("component").alias("bucket"), F.lit(None).cast("int").alias("at"), "node", "copies", "grams",
+        F.lit(None).cast("array<long>").alias("bands"), "blocks")
+    banded = banded.join(by_band, "component", "left_semi").join(
+        buckets.select("component", "bucket", "blocks"), ["component", "bucket"]).select(*whole.columns)
+    dealt = whole.unionByName(banded).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", "at", "node", "copies", "grams", "bands", "block",
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of every text, and how many texts it is similar to.
 
@@ -186,16 +229,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         "candidates")
 
     members = groups.join(sets.select("node", "copies"), "node").join(
-        signed.select(F.col("row").alias("node"), "grams"), "node")
-    members = materialize(members, "members")
-    spread = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.size("grams")) / BLOCK_GRAMS)).cast("int").alias("blocks"))
-    dealt = members.join(materialize(spread, "group-sizes"), "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", "node", "copies", "grams", "block",
-        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    compared = materialize(dealt.groupBy("component", "i", "j").applyInArrow(
+        signed.select(F.col("row").alias("node"), "grams", F.size("grams").alias("n_grams"), "bands"), "node")
+    compared = materialize(_deal(materialize(members, "members")).groupBy("bucket", "at", "i", "j").applyInArrow(
         compare_block, "node long, near long, links long"), "compared")
 
     degrees = compared.groupBy("node").agg(F.sum("links").alias("links"))
