@@ -7,15 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonecraft.functions.values import let
+
 # Characters of the pieces in which a text is cut to read parts of it.
 PIECE = 4096
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _fold_before(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
     zero = F.struct(start.alias("at"), F.array().cast("array<int>").alias("before"))
     return F.aggregate(values, zero, lambda state, v: F.struct(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tonecraft.functions.text import match_case
 from tonecraft.functions.tokens import segments
+from tonecraft.functions.values import let
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.operators.tagging import is_allowed, with_tags
 
@@ -107,17 +108,23 @@ def assign_substitutes(features: DataFrame, candidates: DataFrame, id_col: str)
         F.transform("_feats", lambda x: F.lower(x["feature"])).alias("used"),
         F.array().cast(TRIPLE_TYPE).alias("out"))
 
-    def step(acc: Column, x: Column) -> Column:
-        neg = _first_free(x["_neg"], acc["used"])
-        used1 = F.when(neg.isNull(), acc["used"]).otherwise(
-            F.array_append(acc["used"], neg["corrected"]))
-        pos = _first_free(x["_pos"], used1)
-        used2 = F.when(pos.isNull(), used1).otherwise(F.array_append(used1, pos["corrected"]))
+    # Each value is bound once: written out in full, the words in use would be built
+    # again for every candidate that is compared with them.
+    def with_neg(acc: Column, x: Column, neg: Column) -> Column:
+        used = F.when(neg.isNull(), acc["used"]).otherwise(F.array_append(acc["used"], neg["corrected"]))
+        return let(used, lambda u: let(_first_free(x["_pos"], u), lambda pos: with_both(acc, x, neg, pos, u)))
+
+    def with_both(acc: Column, x: Column, neg: Column, pos: Column, used: Column) -> Column:
         triple = F.struct(
             F.coalesce(match_case(neg["corrected"], x["feature"]), x["feature"]).alias("neg"),
             x["feature"].alias("base"),
             F.coalesce(match_case(pos["corrected"], x["feature"]), x["feature"]).alias("pos"))
-        return F.struct(used2.alias("used"), F.array_append(acc["out"], triple).alias("out"))
+        return F.struct(
+            F.when(pos.isNull(), used).otherwise(F.array_append(used, pos["corrected"])).alias("used"),
+            F.array_append(acc["out"], triple).alias("out"))
+
+    def step(acc: Column, x: Column) -> Column:
+        return let(_first_free(x["_neg"], acc["used"]), lambda neg: with_neg(acc, x, neg))
 
     return per_doc.select(id_col, F.aggregate("_feats", init, step)["out"].alias("triples"))
 
