@@ -1,12 +1,23 @@
 """Costly expressions stand in a plan once, not once for each place that uses them."""
 
-from tonecraft.operators import rewrite
+from tonecraft.operators import rewrite, terms
+from tonecraft.operators.tokenize import tokenize_reviews
 
 
 def plan(rows):
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_terms_and_tokens_of_a_text_are_found_once(spark):
+    docs = spark.createDataFrame([(1, "a fine film"), (2, ""), (3, None), (4, "the")], "review_id long, text string")
+    vocabulary = spark.createDataFrame([("fine",), ("fine film",)], "term string")
+    stop = ["the", "and", "for", "with", "this", "that", "was", "are", "not"]
+    counts = terms.vocabulary_term_counts(docs, vocabulary, stop)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "fine", 1), (1, "fine film", 1)]
+    for rows in (counts, terms.extract_terms(docs, stop), terms.extract_terms(docs, stop[:2]), tokenize_reviews(docs)):
+        assert plan(rows).count("regexp_extract_all(") == 1
+
+
 def test_substitutes_compare_each_candidate_once(spark):
     features = spark.createDataFrame([(1, 0, "Good", "JJ"), (1, 1, "slow", "JJ")], "id long, feature_idx int, feature string, tag string")
     candidates = spark.createDataFrame(

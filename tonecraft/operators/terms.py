@@ -42,14 +42,23 @@ def _doc_terms(docs: DataFrame, stop_words: list[str], id_col: str,
     return runs.select(id_col, *keep, with_bigrams(F.col("_runs")).alias("terms"))
 
 
+def _exploded(docs: DataFrame, *columns: str) -> DataFrame:
+    """(columns..., term): one row for each of a document's ``terms``.
+
+    A plain explode would first drop documents without terms, by a filter that finds
+    the terms of every document several times over; here such a document gives a
+    null, which is dropped after.
+    """
+    return docs.select(*columns, F.explode_outer("terms").alias("term")).filter(F.col("term").isNotNull())
+
+
 def extract_terms(docs: DataFrame, stop_words: list[str], id_col: str = "review_id",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, term, tf): unigram and bigram counts per document.
 
     ``keep`` names document columns carried along (such as the label).
     """
-    return (_doc_terms(docs, stop_words, id_col, keep)
-            .select(id_col, *keep, F.explode("terms").alias("term"))
+    return (_exploded(_doc_terms(docs, stop_words, id_col, keep), id_col, *keep)
             .groupBy(id_col, *keep, "term")
             .agg(F.count(F.lit(1)).alias("tf")))
 
@@ -80,8 +89,7 @@ def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
     vocab = vocabulary.select("term").distinct()
     # Each document's distinct terms, filtered to the vocabulary; the count
     # per term is combined map-side, so only one row per term and task moves.
-    seen = (_doc_terms(docs, stop_words, id_col)
-            .select(F.explode(F.array_distinct("terms")).alias("term"))
+    seen = (_exploded(_doc_terms(docs, stop_words, id_col).select(F.array_distinct("terms").alias("terms")))
             .join(broadcast_if_small(vocab), "term", "left_semi")
             .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     return _model_from_df(vocab, seen, n_docs)
@@ -103,8 +111,7 @@ def vocabulary_term_counts(docs: DataFrame, vocabulary: DataFrame, stop_words: l
     and it runs on the documents' id partitioning without a new shuffle.
     """
     vocab = broadcast_if_small(vocabulary.select("term").distinct())
-    return (_doc_terms(docs, stop_words, id_col, keep)
-            .select(id_col, *keep, F.explode("terms").alias("term"))
+    return (_exploded(_doc_terms(docs, stop_words, id_col, keep), id_col, *keep)
             .join(vocab, "term", "left_semi")
             .groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
 
@@ -160,9 +167,9 @@ def fit_counts(docs: DataFrame, stop_words: list[str], min_share: float = 0.1,
     runs = docs.select(vectorizer_runs(F.col("text"), stop_words).alias("_runs"))
     count = lambda terms: (terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= least))
     checkpoint_root(docs.sparkSession)
-    words = count(runs.select(F.explode(F.array_distinct("_runs")).alias("term"))).checkpoint(eager=True)
+    words = count(_exploded(runs.select(F.array_distinct("_runs").alias("terms")))).checkpoint(eager=True)
     common = broadcast_if_small(words.select("term"))
-    pairs = runs.select(F.explode(F.array_distinct(F.filter(with_bigrams(F.col("_runs")), lambda t: t.contains(F.lit(" "))))).alias("term"))
+    pairs = _exploded(runs.select(F.array_distinct(F.filter(with_bigrams(F.col("_runs")), lambda t: t.contains(F.lit(" ")))).alias("terms")))
     for side in (1, -1):
         pairs = pairs.join(common.withColumnRenamed("term", "_word"), F.substring_index("term", " ", side) == F.col("_word"), "left_semi")
     return _index_terms(words.unionByName(count(pairs)).filter(F.col("df") <= most)).select("term", "term_idx", "df")
