@@ -68,6 +68,22 @@ def test_late_moves_in_later_files_are_kept(spark, data_dir):
     assert _rows(streamed, cols) == _rows(replayed, cols)
 
 
+def test_small_files_are_taken_in_one_batch_and_large_ones_apart(spark, data_dir, tmp_path):
+    submissions = spark.read.parquet(os.path.join(data_dir, "sf0.001", "submissions.parquet")).toPandas()
+    for name in os.listdir(os.path.join(data_dir, "sf0.001")):
+        if name != "submissions.parquet":
+            os.symlink(os.path.join(data_dir, "sf0.001", name), tmp_path / name)
+    for i in range(3):
+        part = submissions.iloc[i::3].assign(ts=lambda p: p["ts"].dt.tz_localize(None).astype("datetime64[us]"))
+        part.to_parquet(tmp_path / f"submissions-{i}.parquet", index=False)
+    whole, single = str(tmp_path / "whole"), str(tmp_path / "single")
+    S.run_stream_analysis(spark, str(tmp_path), whole, f"{whole}-checkpoint")
+    S.run_stream_analysis(spark, str(tmp_path), single, f"{single}-checkpoint", max_bytes_per_trigger=1)
+    assert [sum(n.startswith("batch_id=") for n in os.listdir(path)) for path in (whole, single)] == [1, 3]
+    cols = ["submit_id", "text", "label", "status", "home"]
+    assert _rows(S.read_stream_analysis(spark, whole), cols) == _rows(S.read_stream_analysis(spark, single), cols)
+
+
 def test_a_lookup_reads_only_the_parts_of_its_keys(spark, tmp_path):
     rows = spark.range(1000).withColumnRenamed("id", "submit_id").withColumn("text", F.col("submit_id").cast("string"))
     table = KeyedTable(spark, str(tmp_path / "table"), "submit_id", "submit_id long, text string").write(rows, rows_per_part=50)

@@ -36,6 +36,9 @@ STATE_SCHEMA = "submit_id bigint, bucket int, last_ts timestamp"
 # How long a submission's state outlives its latest move, in event time.  A move
 # that comes later still gives its row; it counts from the home bucket.
 STATE_LIFETIME = "INTERVAL 30 DAYS"
+# Bytes of new files that one micro-batch takes.  A batch has a fixed cost of its own,
+# so files are taken together up to this size instead of one by one.
+BATCH_BYTES = 128 << 20
 
 
 def _table_files(folder: str, name: str) -> str:
@@ -45,11 +48,11 @@ def _table_files(folder: str, name: str) -> str:
 
 
 def run_stream_analysis(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> None:
     """Analyze the submissions stream until the available input is processed."""
     models = A.load_models(spark, folder)
     source = (spark.readStream.schema(SUBMISSION_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("maxBytesPerTrigger", max_bytes_per_trigger)
               .parquet(_table_files(folder, "submissions")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
