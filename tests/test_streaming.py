@@ -59,7 +59,7 @@ def test_late_moves_in_later_files_are_kept(spark, data_dir):
     for files in ([0, 1], [2]):
         for i in files:
             add_file(i)
-        S.run_stream_adjustments(spark, root, saved, f"{root}/out", f"{root}/checkpoint", snapshot_every=2)
+        S.run_stream_adjustments(spark, root, saved, f"{root}/out", f"{root}/checkpoint", max_bytes_per_trigger=1, snapshot_every=2)
     streamed = S.read_stream_adjustments(spark, f"{root}/out")
     located = A.located_moves(tables.distinct_moves(table).filter(F.col("target").isNotNull()), analyses)
     replayed = A.rewritten(A.with_previous_bucket(located), analyses)

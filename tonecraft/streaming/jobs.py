@@ -82,7 +82,7 @@ def save_analyses(analyses: DataFrame) -> KeyedTable:
 
 
 def run_stream_adjustments(spark: SparkSession, folder: str, analyses: KeyedTable, output: str,
-                           checkpoint: str, max_files_per_trigger: int = 1,
+                           checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES,
                            snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Apply the slider-move stream to analyzed submissions (see ``save_analyses``).
 
@@ -90,7 +90,7 @@ def run_stream_adjustments(spark: SparkSession, folder: str, analyses: KeyedTabl
     a retried batch repeats them exactly.
     """
     moves = (spark.readStream.schema(MOVE_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxBytesPerTrigger", max_bytes_per_trigger)
              .parquet(_table_files(folder, "slider_moves"))
              .filter(F.col("target").isNotNull()))
     state = StateLog(spark, f"{output}_state", A.ID, STATE_SCHEMA, STATE_LIFETIME, snapshot_every)
