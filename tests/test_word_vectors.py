@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tonecraft.operators import products, vectors
+from tonecraft.operators import contexts, products, vectors
 from tonecraft.plans import common, vector_jobs
 
 
@@ -68,3 +68,24 @@ def test_new_words_get_vectors_and_old_ones_keep_theirs(spark):
     assert cosines([rows["glow"]], [old["sun"], old["rain"]])[0].argmax() == 0
     assert cosines([rows["puddle"]], [old["sun"], old["rain"]])[0].argmax() == 1
     assert not any(rows["alone"])
+
+
+def test_neighbour_sums_equal_a_plain_count_in_slices_and_parts(spark, monkeypatch):
+    for name, value in (("LEAST_WORDS", 40), ("HELD_VALUES", 24), ("STRETCH", 50), ("ADDED_ROWS", 9)):
+        monkeypatch.setattr(contexts, name, value)
+    rng = np.random.default_rng(2)
+    texts = [[f"w{w}" for w in rng.integers(0, 15, size)] for size in rng.integers(0, 30, 20)]
+    table = {f"w{i}": rng.normal(size=5).astype(np.float32) for i in range(12)}
+    docs = spark.createDataFrame([*enumerate(texts)], "review_id long, words array<string>")
+    given = spark.createDataFrame([(w, v.tolist()) for w, v in table.items()], "word string, vector array<float>").withColumn(
+        "code", contexts.word_code(F.col("word")))
+    sums = contexts.neighbour_sums(contexts.coded_texts(docs, "review_id"), given.select("code", "vector"), 3, sum(map(len, texts)), 5)
+    got = {r.word: r.total for r in given.join(sums, "code").collect()}
+    want = {w: np.zeros(5) for w in table}
+    for words in texts:
+        for i, word in enumerate(words):
+            for near in words[max(0, i - 3):i] + words[i + 1:i + 4]:
+                if word in table and near in table:
+                    want[word] += table[near]
+    assert set(got) == set(table)
+    assert all(np.allclose(got[w], want[w], atol=1e-4) for w in table)

@@ -1,17 +1,17 @@
-"""Products of a sparse table with a table of vectors, and vectors learnt from them.
+"""Products of a sparse table with a table of vectors, and of a table of vectors with itself.
 
 ``weighted_sums`` multiplies ``(row, word, n)`` entries with ``(word, vector)`` rows.
 Both are dealt by block of words, so that a task holds one block as a matrix and
 multiplies the entries of some rows with it.  Entries never carry a vector; only
 the sums do.
 
-``factorize`` finds vectors whose dot products stand for the entries of a symmetric
-table, by repeated products with it (subspace iteration).  The driver handles
-matrices of ``DIMENSIONS`` x ``DIMENSIONS`` and nothing that grows with the words.
+``gram`` gives the products of all columns of a table with each other, a small matrix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,14 +20,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonecraft.session import checkpoint_root
-
 DIMENSIONS = 300
 # Words of one block (60 MB of float32 values at 300 dimensions).
 BLOCK_WORDS = 50_000
 # Entries that one task multiplies at a time.
 TILE = 4096
-ITERATIONS = 4
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
@@ -35,7 +32,7 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
-def _vector_rows(values: np.ndarray) -> pa.ListArray:
+def vector_rows(values: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
@@ -58,7 +55,7 @@ def _multiply(entries: pa.Table, vectors: pa.Table) -> pa.Table:
         first = np.flatnonzero(np.diff(owner[own], prepend=-1))
         total[owner[own][first]] += np.add.reduceat(matrix[place[own]] * weight[own][:, None], first)
     count = lambda which: np.bincount(owner[which], weight[which], n_rows).astype(np.float64)
-    return pa.table({"row": rows.dictionary, "total": _vector_rows(total), "known": count(known), "unknown": count(~known)})
+    return pa.table({"row": rows.dictionary, "total": vector_rows(total), "known": count(known), "unknown": count(~known)})
 
 
 def weighted_sums(entries: DataFrame, vectors: DataFrame, slices: int) -> DataFrame:
@@ -84,51 +81,20 @@ def weighted_sums(entries: DataFrame, vectors: DataFrame, slices: int) -> DataFr
     return counts.join(totals, "row", "left").select("row", vector_to_array("total").alias("total"), "known", "unknown")
 
 
-def _gram(vectors: DataFrame) -> np.ndarray:
-    """The sum of the products of each vector with itself, summed up by row in the cluster."""
-    def partial(batches):
+def gram(rows: DataFrame, as_matrix: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of the products of each row with itself, summed up by row of the result in the cluster.
+
+    ``as_matrix`` gives the numbers of a batch of rows.
+    """
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             if len(batch):
-                m = pc.list_flatten(batch.column("vector")).to_numpy(zero_copy_only=False).reshape(len(batch), -1).astype(np.float64)
+                m = as_matrix(batch)
                 total = total + m.T @ m
         if np.ndim(total):
             yield pa.record_batch({"i": np.arange(len(total)), "values": pa.array(list(total), pa.list_(pa.float64()))})
 
-    rows = vectors.select("vector").mapInArrow(partial, "i long, values array<double>").groupBy("i").agg(
+    sums = rows.mapInArrow(partial, "i long, values array<double>").groupBy("i").agg(
         Summarizer.sum(array_to_vector("values")).alias("values")).orderBy("i").collect()
-    return np.array([r["values"].toArray() for r in rows])
-
-
-def _rotate(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Each vector times ``matrix``."""
-    def rotate(batches):
-        for batch in batches:
-            values = pc.list_flatten(batch.column("vector")).to_numpy(zero_copy_only=False).reshape(len(batch), -1) @ matrix
-            yield pa.record_batch({"word": batch.column("word"), "vector": _vector_rows(values.astype(np.float32))})
-
-    return vectors.select("word", "vector").mapInArrow(rotate, "word string, vector array<float>")
-
-
-def factorize(table: DataFrame, slices: int, dimensions: int = DIMENSIONS, iterations: int = ITERATIONS) -> DataFrame:
-    """(word, vector array<float>) for a symmetric table (row, word, n).
-
-    Vectors span the directions in which the table is largest, each scaled by
-    the root of its strength.  Directions that the table lacks are zero.
-    """
-    checkpoint_root(table.sparkSession)
-    draw = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: (
-        F.xxhash64("row", i) / float(1 << 63)).cast("float"))
-    vectors = table.select("row").distinct().select(F.col("row").alias("word"), draw.alias("vector")).checkpoint(eager=True)
-    for step in range(iterations):
-        products = weighted_sums(table, vectors, slices).select(F.col("row").alias("word"), F.col("total").alias("vector"))
-        products = products.checkpoint(eager=True)
-        gram = _gram(products)
-        if not len(gram):
-            return vectors
-        strength, directions = np.linalg.eigh(gram)
-        used = strength > strength[-1] * 1e-10
-        power = -0.25 if step == iterations - 1 else -0.5
-        scale = np.where(used, np.where(used, strength, 1.0) ** power, 0.0)
-        vectors = _rotate(products, (directions * scale)[:, ::-1]).checkpoint(eager=True)
-    return vectors
+    return np.array([r["values"].toArray() for r in sums])
