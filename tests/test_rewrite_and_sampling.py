@@ -123,3 +123,10 @@ def test_csv_round_trip_keeps_odd_texts(spark):
         back = C.read_by_score(spark, parts, escape=escape).collect()
         assert sorted(((r.score, r.text) for r in back), key=str) == sorted(rows, key=str)
         assert [r.text for r in C.read_by_score(spark, parts, 3, escape).collect()] == ['q"uote']
+
+
+def test_the_swaps_of_a_text_are_found_once(spark):
+    # Each reading of the swaps draws new random words, so only swaps that are found once agree with each other.
+    df = spark.createDataFrame([("good good good good",)], "text string")
+    drawn = F.array(F.struct(F.lit("good").alias("from_word"), F.uuid().alias("to_word")))
+    assert len(set(df.select(R.rewrite_text(F.col("text"), drawn)).first()[0].split(" "))) == 1

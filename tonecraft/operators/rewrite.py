@@ -169,12 +169,16 @@ def bucket_swaps(triples: Column, home: Column, bucket: Column) -> Column:
 
 
 def rewrite_text(text: Column, swaps: Column) -> Column:
-    """Replace whole word tokens equal to a swapped feature, all at once."""
-    mapping = F.map_from_arrays(F.transform(swaps, lambda s: s["from_word"]),
-                                F.transform(swaps, lambda s: s["to_word"]))
-    pieces = F.transform(segments(text),
-                         lambda p: F.coalesce(F.try_element_at(mapping, p), p))
-    return F.when(F.size(swaps) == 0, text).otherwise(F.array_join(pieces, ""))
+    """Replace whole word tokens equal to a swapped feature, all at once.
+
+    The table of swaps is built once per text, not once for each of its words.
+    """
+    def swapped(given: Column) -> Column:
+        mapping = F.map_from_arrays(F.transform(given, lambda s: s["from_word"]), F.transform(given, lambda s: s["to_word"]))
+        pieces = lambda m: F.transform(segments(text), lambda p: F.coalesce(F.try_element_at(m, p), p))
+        return F.when(F.size(given) == 0, text).otherwise(let(mapping, lambda m: F.array_join(pieces(m), "")))
+
+    return let(swaps, swapped)
 
 
 def plan_swaps(analyses: DataFrame, id_col: str) -> DataFrame:
