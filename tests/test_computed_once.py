@@ -1,7 +1,8 @@
 """Costly expressions stand in a plan once, not once for each place that uses them."""
 
-from tonecraft.operators import rewrite, terms
+from tonecraft.operators import rewrite, sentiment, terms, vectors
 from tonecraft.operators.tokenize import tokenize_reviews
+from tonecraft.sources import polarity
 
 
 def plan(rows):
@@ -26,3 +27,13 @@ def test_substitutes_compare_each_candidate_once(spark):
     triples = rewrite.assign_substitutes(features, candidates, "id")
     assert [tuple(t) for t in triples.first().triples] == [("Bad", "Good", "Great"), ("slow", "slow", "slow")]
     assert plan(triples).count("array_contains(") == 4
+
+
+def test_polarity_lines_are_parsed_without_patterns(spark):
+    lines = ['"ab",pos', '"a ""b"", c",negative\r', '"a",pos', '"",",neg', '",pos', '"ab"pos', 'ab",pos', '"a\nb",pos', '"ab",Pos', ""]
+    rows = spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)], "line_id long, file_name string, line_no long, line string")
+    accepted, rejected = polarity.parse_polarity_lines(rows)
+    assert sorted((r.line_id, r.score, r.text) for r in accepted.collect()) == [(0, 1, "ab"), (1, -1, 'a "b", c'), (3, -1, '",'), (7, 1, "a\nb")]
+    assert {r.line_id: r.reason for r in rejected.collect()} == {
+        2: "bad_label_or_short_text", 4: "bad_label_or_short_text", 5: "no_label", 6: "unquoted", 8: "bad_label_or_short_text", 9: "empty"}
+    assert not any(name in plan(accepted).lower() for name in ("regexp", "rlike"))

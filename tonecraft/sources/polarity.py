@@ -11,35 +11,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Quote, text, the last '",' of the line (greedy text), then the label.
-_LINE = r'^"([\s\S]*)",([\s\S]*)\z'
+# Ends the text, where it comes last in a line.
+_TEXT_END = '",'
 
 
 def _body(df: DataFrame) -> DataFrame:
-    return df.withColumn("_body", F.regexp_replace("line", "\r\\z", ""))
+    line = F.col("line")
+    return df.withColumn("_body", F.when(line.endswith("\r"), F.left(line, F.char_length(line) - 1)).otherwise(line))
+
+
+def _label(body: Column) -> Column:
+    return F.substring_index(body, _TEXT_END, -1)
+
+
+def _text_length(body: Column) -> Column:
+    """The characters between the first quote and the last end of a text; negative without such an end."""
+    return F.char_length(body) - F.char_length(_label(body)) - 3
 
 
 def _accepted(body: Column) -> Column:
     """True when the text has two or more characters and the label starts with pos or neg."""
-    text = F.regexp_extract(body, _LINE, 1)
-    label = F.regexp_extract(body, _LINE, 2)
-    return (body.rlike(_LINE) & (F.char_length(text) >= 2)
-            & (label.startswith("pos") | label.startswith("neg")))
+    label = _label(body)
+    return body.startswith('"') & (_text_length(body) >= 2) & (label.startswith("pos") | label.startswith("neg"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every line with its score -1/+1 and text if it is accepted, else with the line and the reason why not."""
     body = _body(lines).withColumn("_ok", _accepted(F.col("_body")))
-    label = F.regexp_extract("_body", _LINE, 2)
+    text = F.substring(F.col("_body"), F.lit(2), _text_length(F.col("_body")))
     reason = (F.when(F.col("_ok"), F.lit(None).cast("string"))
               .when(F.col("_body") == "", F.lit("empty"))
               .when(~F.col("_body").startswith('"'), F.lit("unquoted"))
-              .when(~F.col("_body").contains('",'), F.lit("no_label"))
+              .when(~F.col("_body").contains(_TEXT_END), F.lit("no_label"))
               .otherwise(F.lit("bad_label_or_short_text")))
     return body.select(
         "line_id", "file_name", "line_no", F.when(~F.col("_ok"), F.col("line")).alias("line"), reason.alias("reason"),
-        F.when(F.col("_ok"), F.when(label.startswith("pos"), F.lit(1)).otherwise(F.lit(-1))).alias("score"),
-        F.when(F.col("_ok"), F.replace(F.regexp_extract("_body", _LINE, 1), F.lit('""'), F.lit('"'))).alias("text"))
+        F.when(F.col("_ok"), F.when(_label(F.col("_body")).startswith("pos"), F.lit(1)).otherwise(F.lit(-1))).alias("score"),
+        F.when(F.col("_ok"), F.replace(text, F.lit('""'), F.lit('"'))).alias("text"))
 
 
 def parse_polarity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
