@@ -37,3 +37,11 @@ def test_polarity_lines_are_parsed_without_patterns(spark):
     assert {r.line_id: r.reason for r in rejected.collect()} == {
         2: "bad_label_or_short_text", 4: "bad_label_or_short_text", 5: "no_label", 6: "unquoted", 8: "bad_label_or_short_text", 9: "empty"}
     assert not any(name in plan(accepted).lower() for name in ("regexp", "rlike"))
+
+
+def test_terms_are_counted_within_their_text(spark):
+    docs = spark.createDataFrame([(1, "fine film fine film"), (2, ""), (3, "plot")], "review_id long, text string")
+    counts = terms.extract_terms(docs, [])
+    assert sorted(tuple(r) for r in counts.collect()) == [
+        (1, "film", 2), (1, "film fine", 1), (1, "fine", 2), (1, "fine film", 2), (3, "plot", 1)]
+    assert "Aggregate" not in plan(counts)

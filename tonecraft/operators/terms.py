@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonecraft.functions.tokens import vectorizer_runs, with_bigrams
+from tonecraft.functions.values import item_counts
 from tonecraft.operators.lookup import broadcast_if_small
 from tonecraft.operators.tagging import with_tags
 from tonecraft.session import checkpoint_root
@@ -56,11 +57,10 @@ def extract_terms(docs: DataFrame, stop_words: list[str], id_col: str = "review_
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, term, tf): unigram and bigram counts per document.
 
-    ``keep`` names document columns carried along (such as the label).
+    ``docs`` has one row per id.  ``keep`` names document columns carried along
+    (such as the label).
     """
-    return (_exploded(_doc_terms(docs, stop_words, id_col, keep), id_col, *keep)
-            .groupBy(id_col, *keep, "term")
-            .agg(F.count(F.lit(1)).alias("tf")))
+    return item_counts(_doc_terms(docs, stop_words, id_col, keep), "terms", "term", "tf", id_col, *keep)
 
 
 def _index_terms(model: DataFrame) -> DataFrame:
