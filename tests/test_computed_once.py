@@ -53,3 +53,15 @@ def test_words_of_a_review_are_counted_within_their_text(spark):
     embedded = vectors.embed_reviews(docs, table)
     assert sorted((r.review_id, r.vector and r.vector[0], r.n_known, r.n_unknown) for r in embedded.collect()) == [(1, 3.0, 3, 1), (2, None, 0, 1)]
     assert "Aggregate" not in plan(embedded)
+
+
+def test_only_words_that_change_a_score_are_sorted(spark):
+    docs = spark.createDataFrame([(1, "the film was not at all good but the plot was bad"), (2, "the film"), (3, "")], "review_id long, text string")
+    scores = spark.createDataFrame([("good", "opinion", 2.0, 0.5, None), ("bad", "opinion", -2.0, -0.5, None), ("not", "negator", None, None, None)],
+                                   "term string, role string, valence double, polarity double, intensity double")
+    rows = sentiment._word_rows(docs, scores, "review_id")
+    assert sorted((r.review_id, r.token) for r in rows.collect() if r.token) == [(1, "bad"), (1, "but"), (1, "good"), (1, "not"), (1, "the"), (2, "the")]
+    found = {r.review_id: (round(r.valence, 6), r.polarity) for r in sentiment.lexicon_scores(docs, scores).collect()}
+    # "not" stands three words before "good": it turns the valence, but not the polarity.
+    x = 2.0 * -0.74 * 0.5 - 2.0 * 1.5
+    assert found == {1: (round(x / (x * x + 15) ** 0.5, 6), 0.0), 2: (0.0, 0.0), 3: (0.0, 0.0)}

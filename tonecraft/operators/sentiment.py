@@ -54,18 +54,20 @@ def _sign_away_from_zero(v: Column) -> Column:
 
 
 def _word_rows(docs: DataFrame, term_scores: DataFrame, id_col: str) -> DataFrame:
-    """One row per word token (or one empty row per review without words)."""
+    """The word tokens that can change a score, and the first of each review (empty if it has no words).
+
+    All other words only keep those apart, which their positions (``wpos``) tell.
+    """
     scores = broadcast_if_small(term_scores.select(
         F.col("term").alias("_low"), "role", "valence", "polarity", "intensity"))
-    toks = tokens(F.col("text"))
-    per_doc = docs.select(
-        id_col,
-        F.coalesce(F.size(F.filter(toks, lambda t: t == "!")), F.lit(0)).alias("_n_excl"),
-        (F.col("text").rlike(r"\p{Lu}") & F.col("text").rlike(r"\p{Ll}")).alias("_mixed"),
-        word_tokens(toks).alias("_words"))
+    mixed = F.col("text").rlike(r"\p{Lu}") & F.col("text").rlike(r"\p{Ll}")
+    per_doc = docs.select(id_col, mixed.alias("_mixed"), tokens(F.col("text")).alias("_tokens")).select(
+        id_col, "_mixed", F.coalesce(F.size(F.filter("_tokens", lambda t: t == "!")), F.lit(0)).alias("_n_excl"),
+        word_tokens(F.col("_tokens")).alias("_words"))
     words = per_doc.select(id_col, "_n_excl", "_mixed",
                            F.posexplode_outer("_words").alias("wpos", "token"))
-    return words.withColumn("_low", F.lower("token")).join(scores, "_low", "left")
+    found = words.withColumn("_low", F.lower("token")).join(scores, "_low", "left")
+    return found.filter(F.col("role").isNotNull() | (F.col("_low") == "but") | (F.coalesce("wpos", F.lit(0)) == 0))
 
 
 def lexicon_scores(docs: DataFrame, term_scores: DataFrame, id_col: str = "review_id") -> DataFrame:
@@ -77,8 +79,14 @@ def lexicon_scores(docs: DataFrame, term_scores: DataFrame, id_col: str = "revie
     """
     rows = _word_rows(docs, term_scores, id_col)
     w = Window.partitionBy(id_col).orderBy("wpos")
-    roles = [F.lag("role", k).over(w) for k in (1, 2, 3)]
-    intens1 = F.lag("intensity", 1).over(w)
+
+    def back(column: str, distance: int) -> Column:
+        # The word so many places back is at most so many rows back.
+        return F.coalesce(*[F.when(F.lag("wpos", k).over(w) == F.col("wpos") - distance, F.lag(column, k).over(w))
+                            for k in range(1, distance + 1)])
+
+    roles = [back("role", k) for k in (1, 2, 3)]
+    intens1 = back("intensity", 1)
     first_but = F.min(F.when(F.col("_low") == "but", F.col("wpos"))).over(Window.partitionBy(id_col))
     rows = rows.select(
         "*", roles[0].alias("_r1"), roles[1].alias("_r2"), roles[2].alias("_r3"),
