@@ -89,3 +89,14 @@ def test_neighbour_sums_equal_a_plain_count_in_slices_and_parts(spark, monkeypat
                     want[word] += table[near]
     assert set(got) == set(table)
     assert all(np.allclose(got[w], want[w], atol=1e-4) for w in table)
+
+
+def test_training_slides_over_the_texts_once(spark, monkeypatch):
+    calls, sums = [], contexts.neighbour_sums
+    monkeypatch.setattr(contexts, "neighbour_sums", lambda *args, **more: calls.append(args) or sums(*args, **more))
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(["sun warm glow", "sun glow warm", "rain wet mud", "mud rain wet"] * 3)],
+                                 "review_id long, text string")
+    rows = {r.word: r.vector for r in vectors.fit_word_vectors(docs).collect()}
+    assert len(calls) == 1
+    near = cosines([rows["sun"]], [rows["warm"], rows["rain"]])[0]
+    assert set(rows) == {"sun", "warm", "glow", "rain", "wet", "mud"} and near[0] > near[1]
