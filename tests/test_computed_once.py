@@ -65,3 +65,19 @@ def test_only_words_that_change_a_score_are_sorted(spark):
     # "not" stands three words before "good": it turns the valence, but not the polarity.
     x = 2.0 * -0.74 * 0.5 - 2.0 * 1.5
     assert found == {1: (round(x / (x * x + 15) ** 0.5, 6), 0.0), 2: (0.0, 0.0), 3: (0.0, 0.0)}
+
+
+def test_vocabulary_terms_are_found_within_their_text(spark, monkeypatch):
+    texts = ["Fine film, fine film fine", "a fine  plot; film", "", None, "film not fine", "well-made film x fine"]
+    docs = spark.createDataFrame([*enumerate(texts)], "review_id long, text string")
+    words = ["fine", "film fine", "fine plot", "film plot", "well-made", "fine film fine", "not", "fine ", None]
+    vocabulary = spark.createDataFrame([(w,) for w in words], "term string")
+    want = [(0, "film fine", 2), (0, "fine", 3), (1, "fine", 1), (1, "fine plot", 1), (4, "film fine", 1), (4, "fine", 1), (5, "film fine", 1), (5, "fine", 1)]
+    frequencies = {"fine": 4, "film fine": 3, "fine plot": 1}
+    for most, joins in ((terms.INLINE_TERMS, 0), (2, 1)):
+        monkeypatch.setattr(terms, "INLINE_TERMS", most)
+        counts = terms.vocabulary_term_counts(docs, vocabulary, ["not"])
+        assert sorted(tuple(r) for r in counts.collect()) == want
+        assert plan(counts).count("Join LeftSemi") == joins
+        model = terms.fit_tfidf(docs, vocabulary.na.drop(), ["not"])
+        assert {r.term: r.df for r in model.filter("df > 0").collect()} == frequencies

@@ -10,7 +10,7 @@ a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonecraft.functions.tokens import vectorizer_runs, with_bigrams
@@ -31,6 +31,9 @@ ANALYZER = {
     "norm": "l2",
 }
 
+# Largest vocabulary that is looked up within each text; a larger one is joined.
+INLINE_TERMS = 20_000
+
 # Ranks order doubles rounded to this many places, so sums taken in a
 # different order do not reorder equal values.
 RANK_DIGITS = 9
@@ -53,6 +56,31 @@ def _exploded(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.explode_outer("terms").alias("term")).filter(F.col("term").isNotNull())
 
 
+def _terms_among(known: list[str]) -> Column:
+    """The terms of ``_runs`` that are among ``known``; of word pairs only those that begin like a known one are built."""
+    pairs = [t for t in known if " " in t]
+    found = F.filter("_runs", lambda r: r.isin(known))
+    if not pairs:
+        return found
+    starts = sorted({t.split(" ")[0] for t in pairs})
+    pair = lambda r, i: F.when(r.isin(starts), F.concat(r, F.lit(" "), F.get("_runs", i + 1)))
+    return F.concat(found, F.filter(F.transform("_runs", pair), lambda t: t.isin(pairs)))
+
+
+def _vocabulary_terms(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str], *columns: str, once: bool = False) -> DataFrame:
+    """(columns..., term): each vocabulary term of each document, as often as it occurs or ``once``.
+
+    The terms are looked up within their text, so that the many others never become rows.
+    """
+    vocab = vocabulary.select("term").filter(F.col("term").isNotNull()).distinct()
+    known = [r.term for r in vocab.limit(INLINE_TERMS + 1).collect()]
+    runs = docs.select(*columns, vectorizer_runs(F.col("text"), stop_words).alias("_runs"))
+    inline = len(known) <= INLINE_TERMS
+    found = _terms_among(sorted(known)) if inline else with_bigrams(F.col("_runs"))
+    rows = _exploded(runs.select(*columns, (F.array_distinct(found) if once else found).alias("terms")), *columns)
+    return rows if inline else rows.join(broadcast_if_small(vocab), "term", "left_semi")
+
+
 def extract_terms(docs: DataFrame, stop_words: list[str], id_col: str = "review_id",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, term, tf): unigram and bigram counts per document.
@@ -89,9 +117,7 @@ def fit_tfidf(docs: DataFrame, vocabulary: DataFrame, stop_words: list[str],
     vocab = vocabulary.select("term").distinct()
     # Each document's distinct terms, filtered to the vocabulary; the count
     # per term is combined map-side, so only one row per term and task moves.
-    seen = (_exploded(_doc_terms(docs, stop_words, id_col).select(F.array_distinct("terms").alias("terms")))
-            .join(broadcast_if_small(vocab), "term", "left_semi")
-            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    seen = _vocabulary_terms(docs, vocab, stop_words, once=True).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return _model_from_df(vocab, seen, n_docs)
 
 
@@ -106,13 +132,11 @@ def vocabulary_term_counts(docs: DataFrame, vocabulary: DataFrame, stop_words: l
                            id_col: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """(id, keep..., term, tf): counts of the vocabulary terms of each document.
 
-    Terms are filtered to the vocabulary by a size-checked broadcast semi-join
-    before they are counted, so the count aggregates only vocabulary terms,
-    and it runs on the documents' id partitioning without a new shuffle.
+    Terms are filtered to the vocabulary before they are counted, so the count
+    aggregates only vocabulary terms, and where the documents are partitioned by
+    id it needs no new shuffle.
     """
-    vocab = broadcast_if_small(vocabulary.select("term").distinct())
-    return (_exploded(_doc_terms(docs, stop_words, id_col, keep), id_col, *keep)
-            .join(vocab, "term", "left_semi")
+    return (_vocabulary_terms(docs, vocabulary, stop_words, id_col, *keep)
             .groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
