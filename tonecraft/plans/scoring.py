@@ -159,13 +159,17 @@ def read_features(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def with_features(docs: DataFrame, model: DataFrame, stop: list[str], path: str, id_col: str) -> DataFrame:
+def with_features(docs: DataFrame, model: DataFrame, stop: list[str], path: str, id_col: str,
+                  counts: DataFrame | None = None) -> DataFrame:
     """All columns of ``docs`` but the text, and its features, written to ``path`` once.
 
+    ``counts`` holds the counts of the model's terms in the documents, if they are known already.
+
     The table cuts the lineage: an optimizer's passes and the scoring read it
     instead of weighting the texts again.
     """
-    feats = sparse_tfidf_features(terms.transform_tfidf(docs, model, stop, id_col), model, id_col)
+    counts = terms.vocabulary_term_counts(docs, model, stop, id_col) if counts is None else counts
+    feats = sparse_tfidf_features(terms.transform_tfidf_from_counts(counts, model, id_col), model, id_col)
     empty = _sparse_struct(model.count(), F.array(), F.array())
     found = docs.drop("text").join(feats, id_col, "left").withColumn("features", F.coalesce("features", empty))
     found.write.mode("overwrite").parquet(path)
@@ -178,17 +182,19 @@ def save_sentiment_model(spark: SparkSession, folder: str, ratio: float = 0.75)
     The term model is fitted on the train texts only.  Returns the folder that
     holds both saved models, and the features of all lines with their part.
     """
+    checkpoint_root(spark)
     lines, _ = P.parse_polarity_lines(tables.load(spark, folder, "polarity_lines"))
     split = S.split_by_position(lines.select("line_id", "file_name", "line_no", "score", "text"),
                                 ["file_name", "line_no", "line_id"], ratio)
     stop = common.vectorizer_stop_words(spark, folder)
     root = new_work_path(spark, "sentiment-model")
-    train = split.filter(F.col("part") == "train")
-    save_term_model(terms.fit_tfidf(train, common.lexicon(spark, folder), stop, "line_id"), f"{root}/terms")
+    lexicon, in_train = common.lexicon(spark, folder), F.col("part") == "train"
+    counts = terms.vocabulary_term_counts(split, lexicon, stop, "line_id", keep=("part",)).checkpoint(eager=True)
+    save_term_model(terms.fit_tfidf_from_counts(counts.filter(in_train), lexicon, split.filter(in_train).count()), f"{root}/terms")
     labelled = with_features(
         split.select("line_id", "part", "score", (F.col("score") == 1).cast("double").alias("label"), "text"),
-        load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "line_id")
-    fitted = LogisticRegression(maxIter=100, regParam=0.01).fit(labelled.filter(F.col("part") == "train"))
+        load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "line_id", counts)
+    fitted = LogisticRegression(maxIter=100, regParam=0.01).fit(labelled.filter(in_train))
     fitted.write().overwrite().save(f"{root}/classifier")
     return root, labelled
 
