@@ -59,9 +59,10 @@ def train_star_classifier(spark: SparkSession, folder: str, ratio: float = 0.75)
         "review_id", "part").checkpoint(eager=True)
     split = docs.select("review_id", "score", "text").join(parts, "review_id")
     stop, root = common.vectorizer_stop_words(spark, folder), new_work_path(spark, "star-classifier")
-    train = split.filter(F.col("part") == "train")
-    save_term_model(terms.fit_tfidf(train, common.lexicon(spark, folder), stop), f"{root}/terms")
-    features = scoring.with_features(split, load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "review_id")
+    lexicon, in_train = common.lexicon(spark, folder), F.col("part") == "train"
+    counts = terms.vocabulary_term_counts(split, lexicon, stop, keep=("part",)).checkpoint(eager=True)
+    save_term_model(terms.fit_tfidf_from_counts(counts.filter(in_train), lexicon, parts.filter(in_train).count()), f"{root}/terms")
+    features = scoring.with_features(split, load_term_model(spark, f"{root}/terms"), stop, f"{root}/features", "review_id", counts)
 
     labelled = features.filter(F.col("part") == "train").select("review_id", "score")
     before = {r.score: r["count"] for r in labelled.groupBy("score").count().orderBy("score").collect()}
