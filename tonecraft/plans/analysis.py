@@ -237,24 +237,20 @@ def interactive_session_replay(spark: SparkSession, folder: str) -> DataFrame:
     session in time order (a submission before its own moves).
     """
     analyses = analyze_submissions(spark, folder)
-    subs = tables.distinct_submissions(tables.load(spark, folder, "submissions")).select(
-        ID, "session_id", F.col("ts").alias("submit_ts"))
+    subs = tables.distinct_submissions(tables.load(spark, folder, "submissions").select(
+        ID, "session_id", F.col("ts").alias("submit_ts")))
     submitted = analyses.join(subs, ID).select(
-        "session_id", ID, F.lit(None).cast("long").alias("move_id"),
-        F.col("submit_ts").alias("ts"), F.lit("submit").alias("kind"), F.lit(0).alias("_kind"),
-        F.col("home").alias("bucket"), F.lit(None).cast("int").alias("moved"),
-        "label", "score", "text", "status")
-    located = located_moves(_moves(spark, folder), analyses)
-    moves = rewritten(with_previous_bucket(located), analyses).join(
-        subs.select(ID, "session_id"), ID).join(analyses.select(ID, "label", "score", "status"), ID)
-    moved = moves.select(
-        "session_id", ID, "move_id", "ts", F.lit("move").alias("kind"), F.lit(1).alias("_kind"),
-        "bucket", "moved", "label", "score", "text", "status")
-    events = submitted.unionByName(moved)
+        "session_id", ID, F.lit(None).cast("long").alias("move_id"), F.col("submit_ts").alias("ts"), "submit_ts",
+        F.lit("submit").alias("kind"), F.lit(0).alias("_kind"), "home", F.col("home").alias("bucket"), F.lit(None).cast("int").alias("moved"))
+    located = with_previous_bucket(located_moves(_moves(spark, folder), analyses))
+    moved = located.join(subs, ID).select(
+        "session_id", ID, "move_id", "ts", "submit_ts", F.lit("move").alias("kind"), F.lit(1).alias("_kind"), "home", "bucket", "moved")
     # A move stamped slightly before its submission still follows it.
-    events = events.join(subs.select(ID, "submit_ts"), ID).withColumn(
-        "_order_ts", F.greatest("ts", "submit_ts"))
-    steps = dense_positions(events, ["_order_ts", ID, "_kind", "ts", "move_id"], ["session_id"],
-                            out_col="step")
-    return steps.select("session_id", "step", "kind", ID, "move_id", "ts", "bucket", "moved",
-                        "label", "score", "text", "status")
+    events = submitted.unionByName(moved).withColumn("_order_ts", F.greatest("ts", "submit_ts"))
+    # Steps are numbered before texts are joined, as sorting would move every text several times.
+    steps = dense_positions(events, ["_order_ts", ID, "_kind", "ts", "move_id"], ["session_id"], out_col="step")
+    texts = analyses.select(ID, "triples", "label", "score", "text", "status")
+    swaps = R.bucket_swaps(F.col("triples"), F.col("home"), F.col("bucket"))
+    shown = F.when(F.col("kind") == "submit", F.col("text")).otherwise(R.rewrite_text(F.col("text"), swaps))
+    return steps.join(texts, ID).withColumn("text", shown).select(
+        "session_id", "step", "kind", ID, "move_id", "ts", "bucket", "moved", "label", "score", "text", "status")
